@@ -9,7 +9,7 @@ first reason that applies, in this order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8
@@ -26,12 +26,6 @@ REJECT_REASONS = ("null_payload", "bad_utf8", "bad_json", "not_object",
 # exponents doubles and integers beyond 64 bits wide decimals.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# A JSON string literal, escapes included.
-_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
-# JSON white space around a value.
-_WS = "[ \\t\\n\\r]*"
-# A scalar left after string literals are blanked out.
-_SCALAR = r'(?:""|-?[0-9][0-9.eE+-]*|true|false|null)'
 
 
 def changelog_value(word: Column | str, count: Column | str) -> Column:
@@ -45,47 +39,39 @@ def changelog_value(word: Column | str, count: Column | str) -> Column:
     return F.to_json(F.struct(w.alias(WORD_FIELD), c.alias(COUNT_FIELD))).cast("binary")
 
 
-def _single_json_value(text: Column) -> Column:
+def single_json_value(text: Column) -> Column:
     """True when ``text`` is one JSON value with only white space around it.
 
-    The JSON parser stops after the first complete value, so trailing text is
-    checked here: with string literals blanked out, the brackets must close the
-    first value exactly at the end of the text.
+    JSON parsers stop after the first complete value, so trailing text needs a
+    check of its own.  Wrapped as ``[text]`` the text is one array element
+    unless what follows the first value starts with ``]``; wrapped as
+    ``{"k":text}`` it is one field unless what follows starts with ``}``.
+    Text after the value cannot start with both, so requiring exactly one
+    element and exactly one field rejects any trailing text.
     """
-    blanked = F.regexp_replace(text, F.lit(_JSON_STRING), F.lit('""'))
-    trimmed = F.regexp_replace(blanked, F.lit(f"^{_WS}|{_WS}$"), F.lit(""))
-    brackets = F.regexp_replace(blanked, F.lit(r"[^\[\]{}]"), F.lit(""))
-    chars = F.regexp_extract_all(brackets, F.lit("."), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pos"), F.lit(0).alias("first_close"))
-
-    def step(acc: Column, ch: Column) -> Column:
-        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
-        pos = acc["pos"] + 1
-        first = F.when((acc["first_close"] == 0) & (depth == 0), pos).otherwise(acc["first_close"])
-        return F.struct(depth.alias("depth"), pos.alias("pos"), first.alias("first_close"))
-
-    # The first value ends where the bracket depth first returns to zero.
-    first_close = F.aggregate(chars, start, step)["first_close"]
-    return (F.when(brackets == "", trimmed.rlike(f"^{_SCALAR}$"))
-            .when(~trimmed.rlike(r"(?s)^[\[{].*[\]}]$"), F.lit(False))
-            .when(brackets.isin("{}", "[]"), F.lit(True))
-            .otherwise(first_close == F.size(chars)))
+    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
+    return F.coalesce((as_array == 1) & (as_object == 1), F.lit(False))
 
 
 def parse_changelog(value: Column | str) -> dict[str, Column]:
     """Columns ``reason``, ``word`` and ``word_count`` for a record's bytes.
 
     ``reason`` is null for an accepted record; ``word`` and ``word_count`` are
-    set only then.
+    set only then.  ``parsed_changelog`` gives the same result with each record
+    parsed once.
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.try_parse_json(text)
+    return _classify(v, text, F.try_parse_json(text))
+
+
+def _classify(v: Column, text: Column, parsed: Column) -> dict[str, Column]:
     word_v = F.variant_get(parsed, f"$.{WORD_FIELD}", "variant")
     count_v = F.variant_get(parsed, f"$.{COUNT_FIELD}", "variant")
     reason = (F.when(v.isNull(), F.lit("null_payload"))
               .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-              .when(parsed.isNull() | ~_single_json_value(text), F.lit("bad_json"))
+              .when(parsed.isNull() | ~single_json_value(text), F.lit("bad_json"))
               .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
               .when(~F.schema_of_variant(word_v).eqNullSafe("STRING"), F.lit("missing_key"))
               .when(~F.coalesce(F.schema_of_variant(count_v).isin(*_INTEGER_TYPES), F.lit(False)),
@@ -98,5 +84,19 @@ def parse_changelog(value: Column | str) -> dict[str, Column]:
     }
 
 
+def parsed_changelog(records: DataFrame, value: str = "value") -> DataFrame:
+    """``records`` plus ``reason``, ``word`` and ``word_count``, parsing each value once.
+
+    The text and its parse are computed in a projection of their own, which
+    the optimizer keeps apart because the parse is used several times.
+    """
+    staged = records.select("*", F.col(value).cast("string").alias("_text"),
+                            F.try_parse_json(F.col(value).cast("string")).alias("_parsed"))
+    cols = _classify(F.col(value), F.col("_text"), F.col("_parsed"))
+    return staged.select(*[F.col(c) for c in records.columns],
+                         cols["reason"].alias("reason"), cols["word"].alias("word"),
+                         cols["word_count"].alias("word_count"))
+
+
 __all__ = ["WORD_FIELD", "COUNT_FIELD", "REJECT_REASONS", "changelog_value",
-           "parse_changelog", "decode_utf8"]
+           "parse_changelog", "parsed_changelog", "single_json_value", "decode_utf8"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.wire import REJECT_REASONS, changelog_value, parse_changelog
+from wordtide.functions.wire import REJECT_REASONS, changelog_value, parsed_changelog
 
 # Changelog records are applied in this order.
 RECORD_ORDER = ("timestamp", "partition", "offset")
@@ -27,10 +27,7 @@ def pack_totals(totals: DataFrame) -> DataFrame:
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted), ``word`` and ``word_count``."""
-    parsed = parse_changelog("value")
-    return records.select("*", parsed["reason"].alias("reason"),
-                          parsed["word"].alias("word"),
-                          parsed["word_count"].alias("word_count"))
+    return parsed_changelog(records)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -50,8 +47,8 @@ def reason_counts(records: DataFrame) -> DataFrame:
     One aggregate over every record: the total and each reason's count are
     conditional counts, unpivoted afterwards, so nothing is joined.
     """
-    reason = parse_changelog("value")["reason"]
-    counts = records.agg(F.count(F.lit(1)).alias("n_all"),
+    reason = F.col("reason")
+    counts = parsed_changelog(records.select("value")).agg(F.count(F.lit(1)).alias("n_all"),
                          *[F.count(F.when(reason == r, 1)).alias(r) for r in REJECT_REASONS])
     stacked = counts.select("n_all", F.explode(F.array(*[
         F.struct(F.lit(r).alias("reason"), F.col(r).alias("n_records"))

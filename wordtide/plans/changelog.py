@@ -10,7 +10,7 @@ from wordtide.plans.index import MAIN_INDEX
 from wordtide.plans.topic import input_records
 from wordtide.session import new_work_dir, require_json_settings
 from wordtide.sources.store import IndexStore
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_table, spread
 from wordtide.sources.topics import FileTopic
 
 # Name of the changelog topic.
@@ -20,7 +20,7 @@ CHANGELOG_TOPIC = "msg-out"
 def changelog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every changelog record, ready for JSON parsing."""
     require_json_settings(spark)
-    return read_table(spark, tables_dir, "topic_changelog")
+    return spread(read_table(spark, tables_dir, "topic_changelog"))
 
 
 def parse_changelog_records(spark: SparkSession, tables_dir: str) -> DataFrame:

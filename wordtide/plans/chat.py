@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import cloud, messages, tokens
 from wordtide.session import new_work_dir
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_table, spread
 from wordtide.sources.topics import FileTopic
 
 # Name of the input topic the ingest job appends to.
@@ -16,7 +16,7 @@ GUILD_TOP = 10
 
 
 def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "chat_events"), read_table(spark, tables_dir, "bots")
+    return spread(read_table(spark, tables_dir, "chat_events")), read_table(spark, tables_dir, "bots")
 
 
 def drop_own_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

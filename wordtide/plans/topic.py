@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import changelog, sketches, tokens, topics
-from wordtide.sources.tables import TOPIC_RECORD, read_table
+from wordtide.sources.tables import TOPIC_RECORD, read_table, spread
 
 # Name of the chat input topic inside the topic table.
 INPUT_TOPIC = "msg-in"
@@ -13,7 +13,7 @@ INPUT_TOPIC = "msg-in"
 
 def input_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the input topic, earliest first position, declared schema."""
-    return tokens.topic_records(read_table(spark, tables_dir, "topic_input"), INPUT_TOPIC)
+    return spread(tokens.topic_records(read_table(spark, tables_dir, "topic_input"), INPUT_TOPIC))
 
 
 def read_input_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     # Streaming state grows with the vocabulary; keep it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only the changed keys of each micro-batch, not a full state snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -91,3 +91,18 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Streaming read of one table with its declared schema."""
     return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A table stored as a few large row groups is scanned by a few tasks; the
+    round-robin repartition spreads its rows over all cores.  A large table
+    already has more splits than cores and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
