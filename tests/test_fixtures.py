@@ -132,3 +132,29 @@ def test_upsert_keeps_other_documents(spark):
     got = rows_of(index.upsert(base, updates).collect(), ["doc_id", "word", "word_count"])
     assert_same_rows(got, Counter([("oi", "oi", 0), ("gen-1", None, None), ("dia", "dia", 4),
                                    ("novo", "novo", 3)]))
+
+
+def test_count_resets_across_chunk_boundaries(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 1)
+    rows, offset = [], 0
+    for word in ("hot", "a", "b"):
+        for _ in range(60):
+            offset += 1
+            rows.append((word, rnd.randint(0, 5), base + dt.timedelta(seconds=rnd.randint(0, 30)),
+                         rnd.randint(0, 1), offset))
+    df = spark.createDataFrame(rows, "word string, word_count bigint, timestamp timestamp, "
+                                     "partition int, offset bigint")
+    want = Counter()
+    by_word = {}
+    for r in sorted(rows, key=lambda r: (r[2], r[3], r[4])):
+        prev = by_word.get(r[0])
+        if prev is not None and r[1] < prev:
+            want[(r[0], r[3], r[4], prev, r[1])] += 1
+        by_word[r[0]] = r[1]
+    for chunk in (1_000_000, 7_000_000, 3_600_000_000):
+        got = rows_of(changelog.count_resets(df, chunk_micros=chunk).collect(),
+                      ["word", "partition", "offset", "previous_count", "word_count"])
+        assert_same_rows(got, want, f"chunk {chunk}")

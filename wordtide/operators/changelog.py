@@ -93,13 +93,32 @@ def running_totals(tokens_by_batch: DataFrame, batch_col: str) -> DataFrame:
     return per_batch.select(batch_col, "word", F.sum("n").over(w).cast("long").alias("word_count"))
 
 
-def count_resets(accepted: DataFrame) -> DataFrame:
-    """Accepted records whose total is lower than the word's previous record."""
-    w = Window.partitionBy("word").orderBy(*RECORD_ORDER)
-    prev = accepted.select("word", "partition", "offset", "word_count",
-                           F.lag("word_count").over(w).alias("previous_count"))
-    return (prev.filter(F.col("word_count") < F.col("previous_count"))
-            .select("word", "partition", "offset", "previous_count", "word_count"))
+def count_resets(accepted: DataFrame, chunk_micros: int = 3_600_000_000) -> DataFrame:
+    """Accepted records whose total is lower than the word's previous record.
+
+    A word can appear in every micro-batch ever published, so its records are
+    not ordered in one task.  They are cut into time chunks (an hour by
+    default): each chunk compares its records in order, and the first record
+    of a chunk is compared with the last total of the word's previous
+    non-empty chunk, taken from a one-row-per-chunk summary.
+    """
+    micros = F.unix_micros(F.col("timestamp"))
+    rec = accepted.select("word", "timestamp", "partition", "offset", "word_count",
+                          (micros - F.pmod(micros, F.lit(chunk_micros))).alias("chunk"))
+    in_chunk = Window.partitionBy("word", "chunk").orderBy(*RECORD_ORDER)
+    ordered = rec.select("*", F.lag("word_count").over(in_chunk).alias("previous_count"),
+                         F.row_number().over(in_chunk).alias("position"))
+    inside = ordered.filter(F.col("previous_count").isNotNull())
+    chunks = (rec.groupBy("word", "chunk")
+              .agg(F.max_by("word_count", order_key()).alias("last_count")))
+    across = Window.partitionBy("word").orderBy("chunk")
+    before = chunks.select("word", "chunk",
+                           F.lag("last_count").over(across).alias("previous_count"))
+    firsts = (ordered.filter(F.col("position") == 1).drop("previous_count")
+              .join(before, ["word", "chunk"]))
+    cols = ["word", "partition", "offset", "previous_count", "word_count"]
+    return (inside.select(*cols).unionByName(firsts.select(*cols))
+            .filter(F.col("word_count") < F.col("previous_count")))
 
 
 def resent_records(records: DataFrame) -> DataFrame:
