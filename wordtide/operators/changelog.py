@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.wire import REJECT_REASONS, changelog_value, parsed_changelog
+from wordtide.functions.wire import (COUNT_FIELD, REJECT_REASONS, WORD_FIELD, changelog_value,
+                                     parsed_changelog)
 
 # Changelog records are applied in this order.
 RECORD_ORDER = ("timestamp", "partition", "offset")
@@ -25,6 +26,26 @@ def pack_totals(totals: DataFrame) -> DataFrame:
                          changelog_value("word", "word_count").alias("value"))
 
 
+def to_json_record(df: DataFrame) -> DataFrame:
+    """Pack all columns of each row into one compact JSON object, ``value``."""
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
+def parse_json_record(records: DataFrame) -> DataFrame:
+    """``word``, ``word_count`` of each record's JSON, null where it has none.
+
+    Lenient, for trusted records; ``classify_records`` is the strict reader.
+    """
+    schema = f"{WORD_FIELD} string, {COUNT_FIELD} bigint"
+    parsed = F.from_json(F.col("value").cast("string"), schema, {"allowSingleQuotes": "false"})
+    return records.select(parsed[WORD_FIELD].alias("word"), parsed[COUNT_FIELD].alias("word_count"))
+
+
+def require_key(df: DataFrame, key: str = "word") -> DataFrame:
+    """Skip records without the key (a null key counts as missing)."""
+    return df.filter(F.col(key).isNotNull())
+
+
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted), ``word`` and ``word_count``."""
     return parsed_changelog(records)

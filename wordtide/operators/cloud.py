@@ -52,6 +52,21 @@ def terms(docs: DataFrame, metric: str = "max") -> DataFrame:
     raise ValueError(f"metric must be one of {METRICS}")
 
 
+def terms_max(docs: DataFrame) -> DataFrame:
+    """One bucket per word with its largest count."""
+    return terms(docs, "max")
+
+
+def terms_sum(docs: DataFrame) -> DataFrame:
+    """One bucket per word with its summed count."""
+    return terms(docs, "sum")
+
+
+def terms_doc_count(docs: DataFrame) -> DataFrame:
+    """One bucket per word with the number of its documents."""
+    return terms(docs, "doc_count")
+
+
 def terms_all_metrics(docs: DataFrame) -> DataFrame:
     """Largest, summed and document count side by side, in one aggregate."""
     return docs.groupBy("word").agg(

@@ -42,6 +42,12 @@ def index_documents(docs: DataFrame, index_name: str) -> DataFrame:
     return docs.filter(F.col("index_name") == index_name)
 
 
+def index_count(docs: DataFrame) -> DataFrame:
+    """One row: the number of documents (the vocabulary size) and whether any exist."""
+    return docs.agg(F.count(F.lit(1)).alias("n_docs")).select(
+        "n_docs", (F.col("n_docs") > 0).alias("has_data"))
+
+
 def doc_counts(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     """``index_name``, ``n_docs``, ``has_data`` for every catalogued index."""
     counts = docs.groupBy("index_name").agg(F.count(F.lit(1)).alias("n"))

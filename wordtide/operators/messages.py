@@ -66,3 +66,32 @@ def ingest_outcomes(events: DataFrame, bots: DataFrame) -> DataFrame:
                .otherwise("published"))
     return (tagged.groupBy(outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n_events")))
+
+
+def created_texts(events: DataFrame) -> DataFrame:
+    """``message_id``, ``author_id``, ``content`` of each message's create event.
+
+    Redelivered creates are exact repeats; the latest received one is kept.
+    """
+    created = created_messages(events)
+    return created.groupBy("message_id").agg(
+        F.max_by(F.struct("author_id", "content"), F.col("received_at")).alias("c")
+    ).select("message_id", "c.author_id", "c.content")
+
+
+def last_edits(events: DataFrame) -> DataFrame:
+    """``message_id``, ``content`` of each message's latest edit.
+
+    Latest means latest ``edited_at``, then latest ``received_at``; a message
+    has a handful of edits, so grouping by message id stays balanced.
+    """
+    edits = events.filter(F.col("event_type") != CREATE_EVENT)
+    order = F.struct("edited_at", "received_at", "content")
+    return edits.groupBy("message_id").agg(F.max(order).alias("e")).select(
+        "message_id", F.col("e.content").alias("content"))
+
+
+def delay_micros(events: DataFrame) -> DataFrame:
+    """Events with ``delay``: microseconds from posting to reception."""
+    return events.withColumn(
+        "delay", F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("created_at")))

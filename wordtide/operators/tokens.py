@@ -31,11 +31,21 @@ def message_pieces(messages: DataFrame, text_col: str = "content",
     return messages.select(*keep, F.posexplode(split_on_space(text_col)).alias("pos", "word"))
 
 
+def explode_tokens(messages: DataFrame, text_col: str = "content",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per piece between spaces; a null text gives no rows."""
+    return messages.select(*keep, F.explode(split_on_space(text_col)).alias("word"))
+
+
+def drop_empty_tokens(pieces: DataFrame) -> DataFrame:
+    """Remove the empty pieces left by leading, trailing or repeated spaces."""
+    return pieces.filter(F.col("word") != "")
+
+
 def tokens(messages: DataFrame, text_col: str = "content",
            keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word occurrence (non-empty piece); null text gives none."""
-    return (messages.select(*keep, F.explode(split_on_space(text_col)).alias("word"))
-            .filter(F.col("word") != ""))
+    return drop_empty_tokens(explode_tokens(messages, text_col, keep))
 
 
 def word_count(messages: DataFrame, text_col: str = "content") -> DataFrame:
@@ -79,5 +89,6 @@ def partition_token_stats(records: DataFrame) -> DataFrame:
         F.sum(count_words(text)).cast("long").alias("n_tokens"))
 
 
-__all__ = ["topic_records", "decode_payload", "message_pieces", "tokens", "word_count",
+__all__ = ["topic_records", "decode_payload", "message_pieces", "explode_tokens",
+           "drop_empty_tokens", "tokens", "word_count",
            "topic_word_count", "vocabulary_stats", "partition_token_stats", "count_pieces"]

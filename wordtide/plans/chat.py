@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtide.operators import cloud, messages, tokens
+from wordtide.operators import changelog, cloud, messages, tokens
 from wordtide.session import new_work_dir
 from wordtide.sources.tables import read_table, spread
 from wordtide.sources.topics import FileTopic
 
 # Name of the input topic the ingest job appends to.
 INPUT_TOPIC = "msg-in"
-# Words per server in the per-server ranking.
+# Words per server (or channel) in the per-group rankings.
 GUILD_TOP = 10
+HOUR_MICROS = 3_600_000_000
 
 
 def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +42,62 @@ def guild_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("guild_id", "rank", "word", top["metric"].alias("word_count"))
 
 
+def channel_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used words per channel, ranked 1 to 10.
+
+    One busy channel can hold a large share of all messages; the per-task
+    group limit keeps it from landing whole in one task.
+    """
+    events, bots = _events(spark, tables_dir)
+    words = tokens.tokens(messages.publishable_messages(events, bots), keep=("channel_id",))
+    counts = words.groupBy("channel_id", "word").count().withColumnRenamed("count", "metric")
+    top = cloud.top_per_group(counts, "channel_id", GUILD_TOP)
+    return top.select("channel_id", "rank", "word", top["metric"].alias("word_count"))
+
+
+def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per UTC hour of posting, for trend panels beside the cloud."""
+    events, bots = _events(spark, tables_dir)
+    micros = F.unix_micros(F.col("created_at"))
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+    words = tokens.tokens(messages.publishable_messages(events, bots).select(
+        hour.alias("hour"), "content"), keep=("hour",))
+    return words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("word_count"))
+
+
+def edit_word_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words gained and lost by edits, which the live count never sees.
+
+    For every counted message with at least one edit, the words of its latest
+    edit count +1 and those of its created text -1; ``word_delta`` is the sum
+    per word over all such messages, non-zero ones only.
+    """
+    events, bots = _events(spark, tables_dir)
+    created = messages.drop_own_messages(messages.created_texts(events),
+                                         messages.collector_accounts(bots))
+    edited = messages.last_edits(events)
+    pairs = created.select("message_id", F.col("content").alias("before")).join(
+        edited.select("message_id", F.col("content").alias("after")), "message_id")
+    lost = tokens.tokens(pairs, "before").withColumn("d", F.lit(-1))
+    gained = tokens.tokens(pairs, "after").withColumn("d", F.lit(1))
+    return (lost.unionByName(gained).groupBy("word")
+            .agg(F.sum("d").cast("long").alias("word_delta"))
+            .filter(F.col("word_delta") != 0))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of posting: events, events received over an hour late, longest delay.
+
+    The delays decide how long a watermark on posting time would have to be.
+    """
+    events = messages.delay_micros(read_table(spark, tables_dir, "chat_events"))
+    day = changelog.utc_day("created_at")
+    return events.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("delay") > HOUR_MICROS, 1)).alias("n_late"),
+        F.max(F.floor(F.col("delay") / 1_000_000)).cast("long").alias("max_delay_seconds"))
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)
