@@ -133,3 +133,21 @@ def test_compaction_snapshot_then_more_batches(spark, tmp_path):
     # A late record with an earlier position does not win.
     index.upsert_batch(spark, 2, upd([("oi", 7, "2026-02-28 00:00:00", 0, 0)]))
     assert dict(latest_per_key(index.entries(spark)).collect()) == {"oi": 1, "dia": 5}
+
+
+def test_readers_skip_uncommitted_batch_files(spark, tmp_path):
+    index = IndexStore(str(tmp_path / "index"))
+    index.ensure(spark)
+    rows = spark.createDataFrame([("oi", 1, 0, 1)], "word string, word_count bigint, "
+                                 "partition int, offset bigint") \
+        .withColumn("timestamp", F.lit("2026-03-01 00:00:00").cast("timestamp"))
+    index.upsert_batch(spark, 0, rows)
+    # A batch whose data landed but whose commit marker never did (a crash).
+    late = rows.withColumn("word_count", F.lit(9).cast("bigint")) \
+        .withColumn("offset", F.lit(2).cast("bigint"))
+    late.select("word", "word_count", "timestamp", "partition", "offset").write.parquet(
+        f"{index.upserts.data_path}/batch_id=1/attempt=acrashed")
+    assert dict(index.read(spark).collect()) == {"oi": 1}
+    # Replaying batch 1 after the restart commits it once.
+    index.upsert_batch(spark, 1, late)
+    assert dict(index.read(spark).collect()) == {"oi": 9}
