@@ -87,11 +87,14 @@ def _classify(v: Column, text: Column, parsed: Column) -> dict[str, Column]:
 def parsed_changelog(records: DataFrame, value: str = "value") -> DataFrame:
     """``records`` plus ``reason``, ``word`` and ``word_count``, parsing each value once.
 
-    The text and its parse are computed in a projection of their own, which
-    the optimizer keeps apart because the parse is used several times.
+    The text and its parse come out of a generator that yields exactly one
+    row per record.  The optimizer cannot move a later filter on the outcome
+    beneath a generator's output, so such a filter does not parse every value
+    a second time.
     """
-    staged = records.select("*", F.col(value).cast("string").alias("_text"),
-                            F.try_parse_json(F.col(value).cast("string")).alias("_parsed"))
+    text = F.col(value).cast("string")
+    staged = records.select("*", F.inline(F.array(F.struct(
+        text.alias("_text"), F.try_parse_json(text).alias("_parsed")))))
     cols = _classify(F.col(value), F.col("_text"), F.col("_parsed"))
     return staged.select(*[F.col(c) for c in records.columns],
                          cols["reason"].alias("reason"), cols["word"].alias("word"),

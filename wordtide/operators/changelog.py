@@ -119,26 +119,25 @@ def count_resets(accepted: DataFrame, chunk_micros: int = 3_600_000_000) -> Data
 
     A word can appear in every micro-batch ever published, so its records are
     not ordered in one task.  They are cut into time chunks (an hour by
-    default): each chunk compares its records in order, and the first record
-    of a chunk is compared with the last total of the word's previous
-    non-empty chunk, taken from a one-row-per-chunk summary.
+    default) and ordered within each chunk; the first record of a chunk also
+    carries the chunk's last total, and a second, much smaller ordering over
+    one row per chunk hands each chunk the last total of the one before.
     """
     micros = F.unix_micros(F.col("timestamp"))
     rec = accepted.select("word", "timestamp", "partition", "offset", "word_count",
                           (micros - F.pmod(micros, F.lit(chunk_micros))).alias("chunk"))
     in_chunk = Window.partitionBy("word", "chunk").orderBy(*RECORD_ORDER)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = rec.select("*", F.lag("word_count").over(in_chunk).alias("previous_count"),
-                         F.row_number().over(in_chunk).alias("position"))
-    inside = ordered.filter(F.col("previous_count").isNotNull())
-    chunks = (rec.groupBy("word", "chunk")
-              .agg(F.max_by("word_count", order_key()).alias("last_count")))
-    across = Window.partitionBy("word").orderBy("chunk")
-    before = chunks.select("word", "chunk",
-                           F.lag("last_count").over(across).alias("previous_count"))
-    firsts = (ordered.filter(F.col("position") == 1).drop("previous_count")
-              .join(before, ["word", "chunk"]))
+                         F.row_number().over(in_chunk).alias("position"),
+                         F.last("word_count").over(whole_chunk).alias("last_count"))
     cols = ["word", "partition", "offset", "previous_count", "word_count"]
-    return (inside.select(*cols).unionByName(firsts.select(*cols))
+    inside = ordered.filter(F.col("previous_count").isNotNull()).select(*cols)
+    across = Window.partitionBy("word").orderBy("chunk")
+    firsts = (ordered.filter(F.col("position") == 1)
+              .select("word", "partition", "offset", "word_count",
+                      F.lag("last_count").over(across).alias("previous_count")))
+    return (inside.unionByName(firsts.select(*cols))
             .filter(F.col("word_count") < F.col("previous_count")))
 
 
