@@ -14,7 +14,7 @@ checkpoint reuses the saved floor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.sources.files import exists, has_data_files
@@ -51,6 +51,7 @@ class FileTopic:
         self.path = path.rstrip("/")
         self.name = name
         self.num_partitions = num_partitions
+        self._next_offset: int | None = None
 
     # reading -----------------------------------------------------------
     def read(self, spark: SparkSession) -> DataFrame:
@@ -78,9 +79,16 @@ class FileTopic:
 
     # writing -----------------------------------------------------------
     def next_offset(self, spark: SparkSession) -> int:
-        """One past the highest offset in the topic (0 when empty)."""
-        row = self.read(spark).agg(F.max("offset").alias("m")).first()
-        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+        """One past the highest offset in the topic (0 when empty).
+
+        The topic's offsets are scanned once per topic object; after that each
+        append reports its own highest offset while it writes.  One object
+        should be the only writer of its topic, as a streaming sink is.
+        """
+        if self._next_offset is None:
+            row = self.read(spark).agg(F.max("offset").alias("m")).first()
+            self._next_offset = 0 if row is None or row["m"] is None else int(row["m"]) + 1
+        return self._next_offset
 
     def append(self, spark: SparkSession, values: DataFrame, batch_marker: str | None = None,
                log_path: str | None = None, log_cols: tuple[str, ...] = ()) -> bool:
@@ -111,10 +119,16 @@ class FileTopic:
             F.lit(CREATE_TIME).alias("timestamp_type"))
         if log_path:
             records = records.persist()
-        records.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(self.path)
+        written = Observation()
+        (records.select(*TOPIC_RECORD.fieldNames())
+         .observe(written, F.max("offset").alias("last"))
+         .write.mode("append").parquet(self.path))
         if log_path:
             records.select(*log_cols, "partition", "offset").write.mode("append").parquet(log_path)
             records.unpersist()
+        last = written.get.get("last")
+        if last is not None:
+            self._next_offset = int(last) + 1
         if marker:
             spark.createDataFrame([(batch_marker,)], "marker string").coalesce(1) \
                 .write.mode("errorifexists").parquet(marker)
