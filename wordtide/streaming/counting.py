@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.changelog import pack_totals
 from wordtide.operators.tokens import topic_word_count
-from wordtide.sources.topics import FileTopic
+from wordtide.sources.topics import FileTopic, kafka_sink_options
 from wordtide.streaming import with_trigger
 
 
@@ -37,3 +37,21 @@ def start_counting(spark: SparkSession, records: DataFrame, changelog: FileTopic
     if query_name:
         writer = writer.queryName(query_name)
     return with_trigger(writer, trigger).start()
+
+
+def start_counting_to_kafka(spark: SparkSession, records: DataFrame, bootstrap: str,
+                            topic: str, checkpoint: str, trigger: dict | None = None,
+                            query_name: str | None = None) -> StreamingQuery:
+    """The same count, publishing changed totals straight to a Kafka topic.
+
+    The Kafka sink writes each update-mode micro-batch as key-less JSON
+    records; it delivers at least once, like any Kafka producer, which the
+    changelog's last-write-wins readers tolerate.
+    """
+    writer = (pack_totals(running_counts(records)).select("value").writeStream
+              .outputMode("update").format("kafka")
+              .options(**kafka_sink_options(bootstrap, topic))
+              .option("checkpointLocation", checkpoint))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()

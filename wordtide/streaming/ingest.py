@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.messages import encode_payload, publishable_messages
-from wordtide.sources.topics import FileTopic
+from wordtide.sources.topics import FileTopic, kafka_sink_options
 from wordtide.streaming import with_trigger
 
 
@@ -39,3 +39,17 @@ def delivered(spark: SparkSession, topic: FileTopic, delivery_log: str) -> DataF
     log = spark.read.parquet(delivery_log)
     return (log.join(topic.read(spark), ["partition", "offset"])
             .select("message_id", "channel_id", "value"))
+
+
+def start_ingest_to_kafka(spark: SparkSession, events: DataFrame, bots: DataFrame,
+                          bootstrap: str, topic: str, checkpoint: str,
+                          trigger: dict | None = None,
+                          query_name: str | None = None) -> StreamingQuery:
+    """Publish a stream of chat events to a Kafka topic as key-less UTF-8 records."""
+    published = encode_payload(publishable_messages(events, bots)).select("value")
+    writer = (published.writeStream.outputMode("append").format("kafka")
+              .options(**kafka_sink_options(bootstrap, topic))
+              .option("checkpointLocation", checkpoint))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
