@@ -95,3 +95,12 @@ def test_approximations_within_bounds(spark, sf001, records):
             assert w not in top
     for w, est in top.items():
         assert abs(est - counts[w]) <= 0.001 * n
+
+
+def test_stream_top_terms_is_the_top_fifty(spark, sf001, records):
+    counts = brute.word_count(records)
+    best = sorted(((w, c) for w, c in counts.items() if len(w) <= 256),
+                  key=lambda kv: (-kv[1], kv[0]))[:50]
+    got = sorted(streams.stream_top_terms(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [(r["rank"], r["word"], r["word_count"]) for r in got] == [
+        (i + 1, w, c) for i, (w, c) in enumerate(best)]
