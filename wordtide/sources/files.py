@@ -34,3 +34,10 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder (and its parents) when it does not exist yet."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.sources.files import exists, has_data_files
+from wordtide.sources.files import ensure_dir, exists, has_data_files
 from wordtide.sources.tables import TOPIC_RECORD, stream_parquet
 
 # Timestamp type of records stamped when they are appended (create time).
@@ -63,7 +63,12 @@ class FileTopic:
     def stream(self, spark: SparkSession, start: str = "earliest",
                checkpoint: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-        """Records as a stream, from the ``earliest`` or the ``latest`` position."""
+        """Records as a stream, from the ``earliest`` or the ``latest`` position.
+
+        The folder is created when missing, so a reader may start before the
+        first append.
+        """
+        ensure_dir(spark, self.path)
         records = stream_parquet(spark, self.path, TOPIC_RECORD, max_files_per_trigger)
         if start == "earliest":
             return records
