@@ -151,3 +151,36 @@ def test_readers_skip_uncommitted_batch_files(spark, tmp_path):
     # Replaying batch 1 after the restart commits it once.
     index.upsert_batch(spark, 1, late)
     assert dict(index.read(spark).collect()) == {"oi": 9}
+
+
+def test_live_chain_runs_side_by_side(spark, tmp_path):
+    import time as _time
+
+    from wordtide.plans.streams import run_live_chain
+    from wordtide.sources.tables import BOTS, CHAT_EVENTS, stream_parquet
+
+    bots = spark.createDataFrame([(1, "collector", "collector", "prod", None)], BOTS)
+    events_dir = str(tmp_path / "events")
+
+    def land(rows):
+        spark.createDataFrame(
+            [(i, 1, 10, a, None, None, t, "MESSAGE_CREATE", "default", None, None, None)
+             for i, (a, t) in enumerate(rows)], CHAT_EVENTS).write.mode("append").parquet(events_dir)
+
+    land([(5, "oi mundo"), (1, "oi oi oi")])          # the second is the collector's own
+    index, queries = run_live_chain(spark, stream_parquet(spark, events_dir, CHAT_EVENTS), bots,
+                                    str(tmp_path / "live"), trigger={"processingTime": "1 second"})
+    try:
+        land([(6, "oi  dia"), (None, "mundo")])
+        want = {"oi": 2, "mundo": 2, "dia": 1}
+        deadline = _time.time() + 120
+        got = {}
+        while _time.time() < deadline:
+            got = dict(index.read(spark).collect())
+            if got == want:
+                break
+            _time.sleep(2)
+        assert got == want
+    finally:
+        for q in queries:
+            q.stop()
