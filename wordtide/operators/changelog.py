@@ -69,8 +69,9 @@ def reason_counts(records: DataFrame) -> DataFrame:
     conditional counts, unpivoted afterwards, so nothing is joined.
     """
     reason = F.col("reason")
-    counts = parsed_changelog(records.select("value")).agg(F.count(F.lit(1)).alias("n_all"),
-                         *[F.count(F.when(reason == r, 1)).alias(r) for r in REJECT_REASONS])
+    counts = parsed_changelog(records.select("value")).agg(
+        F.count(F.lit(1)).alias("n_all"),
+        *[F.count(F.when(reason == r, 1)).alias(r) for r in REJECT_REASONS])
     stacked = counts.select("n_all", F.explode(F.array(*[
         F.struct(F.lit(r).alias("reason"), F.col(r).alias("n_records"))
         for r in REJECT_REASONS])).alias("r"))

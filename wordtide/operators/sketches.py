@@ -44,7 +44,7 @@ def _misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[p
         col = batch.column(0)
         seen += len(col)
         vc = pc.value_counts(col)
-        merged = (pa.table({"word": pa.concat_arrays([words, vc.field("values")]),
+        merged = (pa.table({"word": pa.concat_arrays([words, vc.field("values").cast(pa.string())]),
                             "n": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])})
                   .group_by("word").aggregate([("n", "sum")]))
         words, counts = merged.column("word").combine_chunks(), merged.column("n_sum").combine_chunks()
