@@ -24,15 +24,23 @@ from wordtide.sources.tables import TOPIC_RECORD, stream_parquet
 CREATE_TIME = 0
 
 
-def kafka_source(spark: SparkSession, bootstrap: str, topic: str,
-                 start: str = "latest") -> DataFrame:
-    """Subscribe to a Kafka topic as an unbounded table (broker record schema)."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap)
-            .option("subscribe", topic)
-            .option("startingOffsets", start)
-            .load()
-            .withColumnRenamed("timestampType", "timestamp_type"))
+def kafka_source(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest",
+                 min_partitions: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to a Kafka topic as an unbounded table (broker record schema).
+
+    ``min_partitions`` splits the offset ranges of a topic with few partitions
+    over more tasks; ``max_offsets_per_trigger`` bounds a micro-batch.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap)
+              .option("subscribe", topic)
+              .option("startingOffsets", start))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().withColumnRenamed("timestampType", "timestamp_type")
 
 
 def kafka_sink_options(bootstrap: str, topic: str) -> dict[str, str]:
