@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import cloud, index, sketches
-from wordtide.session import new_work_dir
+from wordtide.session import checkpoint_root
 from wordtide.sources.store import IndexStore
 from wordtide.sources.tables import read_table
 
@@ -120,9 +120,9 @@ def ensure_index(spark: SparkSession, tables_dir: str,
     """Make sure each named index exists before writes begin.
 
     A catalogued index is left as it is, with its documents.  A missing one is
-    created empty and typed (``word string, word_count bigint``) in a store of
-    its own; asking again changes nothing.  Returns ``index_name``,
-    ``existed`` and ``n_docs`` after the call.
+    created empty and typed (``word string, word_count bigint``) in the
+    session's index folder; asking again finds it and changes nothing.
+    Returns ``index_name``, ``existed`` and ``n_docs`` after the call.
     """
     catalog = read_table(spark, tables_dir, "index_catalog")
     docs = _docs(spark, tables_dir)
@@ -130,12 +130,11 @@ def ensure_index(spark: SparkSession, tables_dir: str,
     known = (wanted.join(catalog.select("index_name", F.lit(True).alias("existed")),
                          "index_name", "left")
              .select("index_name", F.coalesce("existed", F.lit(False)).alias("existed")))
-    root = new_work_dir(spark, "indices")
+    root = f"{checkpoint_root(spark)}/wordtide/indices"
     created = []
     for row in known.filter(~F.col("existed")).collect():
         store = IndexStore(f"{root}/{row['index_name']}")
         store.ensure(spark)
-        store.ensure(spark)
         created.append(store.read(spark).select(F.lit(row["index_name"]).alias("index_name")))
     counts = docs.join(known.filter("existed"), "index_name", "left_semi").select("index_name")
     for extra in created:
