@@ -77,7 +77,8 @@ def test_any_batching_ends_at_the_full_counts(spark, msgs, n_batches, n_partitio
 def test_piece_counts_agree_with_exploded_pieces(spark, msgs):
     from wordtide.functions.text import count_pieces, count_words
     df = spark.createDataFrame([(t,) for t in msgs], "content string")
-    row = df.agg(F.sum(count_words("content")).alias("w"), F.sum(count_pieces("content")).alias("p")).first()
+    row = df.agg(F.sum(count_words("content")).alias("w"),
+                 F.sum(count_pieces("content")).alias("p")).first()
     pieces = [p for t in msgs if t is not None for p in t.split(" ")]
     assert (row["w"] or 0) == len([p for p in pieces if p])
     assert (row["p"] or 0) == len(pieces)

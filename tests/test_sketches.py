@@ -14,14 +14,16 @@ def _words(spark, n: int, distinct: int, partitions: int = 16):
     ids = spark.range(0, n, numPartitions=partitions)
     # A third of all words is one hot word; the rest follow a steep power law.
     rank = F.floor(F.pow(F.rand(seed=3), F.lit(4)) * distinct).cast("long")
-    word = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("w"), rank.cast("string")))
+    word = (F.when(F.col("id") % 3 == 0, F.lit("hot"))
+            .otherwise(F.concat(F.lit("w"), rank.cast("string"))))
     return ids.select(word.alias("word"))
 
 
 def test_heavy_hitters_guarantees(spark):
     words = _words(spark, 300_000, 50_000).cache()
     try:
-        exact = {r["word"]: r["n"] for r in words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+        counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()
+        exact = {r["word"]: r["n"] for r in counted}
         n = sum(exact.values())
         got = {r["word"]: r["estimated_count"] for r in sketches.heavy_hitters(words).collect()}
         for w, c in exact.items():

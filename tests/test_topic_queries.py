@@ -24,7 +24,8 @@ def test_decode_topic_payload(spark, sf001, records):
 
 
 def test_split_message_tokens(spark, sf001, records):
-    got = rows_of(topic.split_message_tokens(spark, sf001).collect(), ["partition", "offset", "pos", "word"])
+    got = rows_of(topic.split_message_tokens(spark, sf001).collect(),
+                  ["partition", "offset", "pos", "word"])
     want = Counter()
     for r in records:
         text = brute.decode(r["value"])
@@ -76,7 +77,8 @@ def test_vocabulary_and_reconciliation(spark, sf001, records):
 
 
 def test_running_count_changelog(spark, sf001, records):
-    got = rows_of(topic.running_count_changelog(spark, sf001).collect(), ["batch_day", "word", "word_count"])
+    got = rows_of(topic.running_count_changelog(spark, sf001).collect(),
+                  ["batch_day", "word", "word_count"])
     want = Counter((d, w, n) for (d, w), n in brute.running_by_day(records).items())
     assert_same_rows(got, want)
 
