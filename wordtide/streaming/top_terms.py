@@ -29,10 +29,15 @@ def top_list_store(path: str) -> BatchStore:
 
 
 def current_top(spark: SparkSession, store: BatchStore) -> DataFrame:
-    """The most recent committed top list."""
-    lists = store.read(spark)
-    last = store.commits(spark).agg(F.max("batch_id").alias("last"))
-    return (lists.join(last, lists["batch_id"] == last["last"], "left_semi")
+    """The most recent committed top list.
+
+    Only the last committed batch's folder is read: the batch id is a folder
+    partition, so the filter prunes every older list.
+    """
+    last = store.commits(spark).agg(F.max("batch_id").alias("last")).first()["last"]
+    if last is None:
+        return spark.createDataFrame([], TOP_LIST)
+    return (store.read(spark).filter(F.col("batch_id") == F.lit(last))
             .select(*TOP_LIST.fieldNames()))
 
 
