@@ -67,8 +67,9 @@ def test_lost_checkpoint_from_latest_overwrites_index(spark, tmp_path):
     _drain(start_counting(spark, fresh, out, ck2))
     assert _emitted(spark, out)[-1] == {"oi": 1, "dia": 1}
     index = IndexStore(str(tmp_path / "index"))
-    _drain(start_bridge(spark, out.stream(spark), index, quarantine_store(str(tmp_path / "q")),
-                        str(tmp_path / "ckb")))
+    _drain(start_bridge(spark, out.stream(spark, max_files_per_trigger=1), index,
+                        quarantine_store(str(tmp_path / "q")), str(tmp_path / "ckb"),
+                        compact_every=1))
     assert dict(index.read(spark).collect()) == {"oi": 1, "dia": 1, "mundo": 1, "Oi": 1}
     # A restart of the 'latest' query keeps its saved floor.
     _send(spark, topic, ["dia"])
