@@ -185,3 +185,14 @@ def test_live_chain_runs_side_by_side(spark, tmp_path):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_appended_offsets_are_dense_and_unique(spark, tmp_path):
+    topic = FileTopic(str(tmp_path / "t"), "msg-in", num_partitions=3)
+    for n, parts in ((50, 7), (0, 1), (23, 4)):
+        values = spark.range(n, numPartitions=parts).select(
+            F.col("id").cast("string").cast("binary").alias("value"))
+        topic.append(spark, values)
+    offsets = sorted(r["offset"] for r in topic.read(spark).collect())
+    assert offsets == list(range(73))
+    assert topic.next_offset(spark) == 73

@@ -14,7 +14,7 @@ checkpoint reuses the saved floor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.sources.files import ensure_dir, exists, has_data_files
@@ -95,7 +95,7 @@ class FileTopic:
         """One past the highest offset in the topic (0 when empty).
 
         The topic's offsets are scanned once per topic object; after that each
-        append reports its own highest offset while it writes.  One object
+        append moves the position on by the records it wrote.  One object
         should be the only writer of its topic, as a streaming sink is.
         """
         if self._next_offset is None:
@@ -107,9 +107,10 @@ class FileTopic:
                log_path: str | None = None, log_cols: tuple[str, ...] = ()) -> bool:
         """Append each row's ``value`` (bytes) as a key-less record.
 
-        Records of one append share a create timestamp.  Offsets continue
-        after the topic's highest offset; within an append they follow the
-        task order, so they increase within every partition.
+        Records of one append share a create timestamp and get consecutive
+        offsets after the topic's highest one: rows are counted per task, the
+        running sum of those counts gives each task its first offset, and each
+        task numbers its rows from there, as a broker assigns offsets.
 
         ``batch_marker`` makes the append happen once: a repeated call with the
         same marker (a micro-batch replayed after a restart) writes nothing and
@@ -120,28 +121,34 @@ class FileTopic:
         if marker and has_data_files(spark, marker):
             return False
         base = self.next_offset(spark)
-        part = F.pmod(F.spark_partition_id(), F.lit(self.num_partitions)).cast("int")
-        records = values.select(
-            *log_cols,
-            F.lit(None).cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(self.name).alias("topic"),
-            part.alias("partition"),
-            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(CREATE_TIME).alias("timestamp_type"))
-        if log_path:
-            records = records.persist()
-        written = Observation()
-        (records.select(*TOPIC_RECORD.fieldNames())
-         .observe(written, F.max("offset").alias("last"))
-         .write.mode("append").parquet(self.path))
-        if log_path:
-            records.select(*log_cols, "partition", "offset").write.mode("append").parquet(log_path)
-            records.unpersist()
-        last = written.get.get("last")
-        if last is not None:
-            self._next_offset = int(last) + 1
+        task = F.spark_partition_id()
+        numbered = values.select(
+            *log_cols, F.col("value").cast("binary").alias("value"), task.alias("_task"),
+            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_row"),
+        ).persist()
+        try:
+            sizes = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).persist()
+            # One row per task: where its numbering starts.  Bounded by the task
+            # count, so it is broadcast to the tasks.
+            starts = sizes.select(
+                "_task", (F.sum("n").over(Window.orderBy("_task")) - F.col("n")).alias("_start"))
+            total = sizes.agg(F.sum("n").alias("t")).first()["t"] or 0
+            records = numbered.join(F.broadcast(starts), "_task").select(
+                *log_cols,
+                F.lit(None).cast("binary").alias("key"),
+                F.col("value"),
+                F.lit(self.name).alias("topic"),
+                F.pmod(F.col("_task"), F.lit(self.num_partitions)).cast("int").alias("partition"),
+                (F.lit(base) + F.col("_start") + F.col("_row")).cast("long").alias("offset"),
+                F.current_timestamp().alias("timestamp"),
+                F.lit(CREATE_TIME).alias("timestamp_type"))
+            records.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(self.path)
+            if log_path:
+                records.select(*log_cols, "partition", "offset").write.mode("append").parquet(log_path)
+            sizes.unpersist()
+        finally:
+            numbered.unpersist()
+        self._next_offset = base + total
         if marker:
             spark.createDataFrame([(batch_marker,)], "marker string").coalesce(1) \
                 .write.mode("errorifexists").parquet(marker)
