@@ -7,6 +7,7 @@ normalised, so ``Oi``, ``oi`` and ``oi!`` are three different words.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +61,25 @@ def count_pieces(text: Column | str) -> Column:
 def code_points(text: Column | str) -> Column:
     """Length in Unicode code points (not bytes, not UTF-16 units)."""
     return F.char_length(_col(text))
+
+
+# A user mention as the chat gateway writes it, and a web link.
+MENTION_PATTERN = "<@!?[0-9]+>"
+LINK_PATTERN = "https?://[^ ]+"
+
+
+def count_matches(text: Column | str, pattern: str) -> Column:
+    """Occurrences of ``pattern`` in the text (0 for null)."""
+    return F.coalesce(F.regexp_count(_col(text), F.lit(pattern)), F.lit(0)).cast("long")
+
+
+def _nfc_batch(words: pd.Series) -> pd.Series:
+    return words.str.normalize("NFC")
+
+
+def nfc(text: Column | str) -> Column:
+    """Unicode NFC form of the text: composed accents, otherwise unchanged.
+
+    Spark has no normalisation function, so this runs in Arrow batches.
+    """
+    return F.pandas_udf(_nfc_batch, "string")(_col(text))

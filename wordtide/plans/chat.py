@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions import text
 from wordtide.operators import changelog, cloud, messages, tokens
 from wordtide.session import new_work_dir
 from wordtide.sources.tables import read_table, spread
@@ -98,6 +99,35 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.floor(F.col("delay") / 1_000_000)).cast("long").alias("max_delay_seconds"))
 
 
+def mention_and_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: counted messages, words, user mentions and links.
+
+    Mentions and links are counted as ordinary words by the cloud; this
+    shows how much of each channel's vocabulary they are.
+    """
+    events, bots = _events(spark, tables_dir)
+    msgs = messages.publishable_messages(events, bots)
+    return msgs.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum(text.count_words("content")).cast("long").alias("n_words"),
+        F.sum(text.count_matches("content", text.MENTION_PATTERN)).cast("long").alias("n_mentions"),
+        F.sum(text.count_matches("content", text.LINK_PATTERN)).cast("long").alias("n_links"))
+
+
+def normalized_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts after Unicode NFC normalisation, with the spellings merged.
+
+    The live count keeps decomposed and composed accents apart; here each
+    distinct word is normalised once (after counting, so the slow Python step
+    sees the vocabulary, not every occurrence) and ``n_forms`` tells how many
+    raw spellings fell together.
+    """
+    counts = chat_word_count(spark, tables_dir)
+    return (counts.select(text.nfc("word").alias("word"), "word_count")
+            .groupBy("word").agg(F.sum("word_count").cast("long").alias("word_count"),
+                                 F.count(F.lit(1)).alias("n_forms")))
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)
