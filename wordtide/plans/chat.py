@@ -34,6 +34,18 @@ def chat_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.word_count(messages.publishable_messages(events, bots))
 
 
+def chat_tag_cloud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-50 cloud of the chat, computed in one batch.
+
+    The same answer the live chain reaches after consuming every event: counts
+    over created messages not written by the collector, words over the keyword
+    cap left out, fonts scaled from 18 to 72.  Useful to backfill or check the
+    live index.
+    """
+    counts = chat_word_count(spark, tables_dir).withColumnRenamed("word_count", "metric")
+    return cloud.tag_cloud(cloud.keyword_guard(counts))
+
+
 def guild_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used words per server (``guild_id``), ranked 1 to 10."""
     events, bots = _events(spark, tables_dir)
