@@ -143,17 +143,20 @@ def count_resets(accepted: DataFrame, chunk_micros: int = 3_600_000_000) -> Data
 
 
 def resent_records(records: DataFrame) -> DataFrame:
-    """Records repeating, byte for byte, an earlier value of the same partition.
+    """Records repeating, byte for byte, an earlier value of the same topic partition.
 
     The first offset of each repeated value is found by a hash aggregate
     (which also absorbs values repeated very often), then joined back to the
-    records on (partition, value); only repeated values take part in the join.
+    records on (topic, partition, value); only repeated values take part in
+    the join, and adaptive execution splits a join partition that one very
+    common value makes large.
     """
-    valued = records.filter(F.col("value").isNotNull()).select("partition", "offset", "value")
-    firsts = (valued.groupBy("partition", "value")
+    key = ["topic", "partition", "value"]
+    valued = records.filter(F.col("value").isNotNull()).select(*key, "offset")
+    firsts = (valued.groupBy(*key)
               .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
               .filter(F.col("last_offset") > F.col("first_offset"))
               .drop("last_offset"))
-    return (valued.join(firsts, ["partition", "value"])
+    return (valued.join(firsts, key)
             .filter(F.col("offset") > F.col("first_offset"))
             .select("partition", "offset", "first_offset"))
