@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.operators.changelog import pack_totals
 from wordtide.operators.tokens import topic_word_count
 from wordtide.sources.topics import FileTopic, kafka_sink_options
-from wordtide.streaming import with_trigger
+from wordtide.streaming import batch_marker, with_trigger
 
 
 def running_counts(records: DataFrame) -> DataFrame:
@@ -26,11 +26,9 @@ def start_counting(spark: SparkSession, records: DataFrame, changelog: FileTopic
                    checkpoint: str, trigger: dict | None = None,
                    query_name: str | None = None) -> StreamingQuery:
     """Count words of a record stream and publish changed totals to ``changelog``."""
-    run_tag = checkpoint.rstrip("/").replace("/", "_").replace(":", "_")
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         changelog.append(spark, pack_totals(batch).select("value"),
-                         batch_marker=f"{run_tag}-{batch_id}")
+                         batch_marker=batch_marker(checkpoint, batch_id))
 
     writer = (running_counts(records).writeStream.outputMode("update")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))

@@ -13,18 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.messages import encode_payload, publishable_messages
 from wordtide.sources.topics import FileTopic, kafka_sink_options
-from wordtide.streaming import with_trigger
+from wordtide.streaming import batch_marker, with_trigger
 
 
 def start_ingest(spark: SparkSession, events: DataFrame, bots: DataFrame, topic: FileTopic,
                  checkpoint: str, delivery_log: str | None = None,
                  trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Publish a stream of chat events to ``topic``."""
-    run_tag = checkpoint.rstrip("/").replace("/", "_").replace(":", "_")
     published = encode_payload(publishable_messages(events, bots))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topic.append(spark, batch, batch_marker=f"{run_tag}-{batch_id}",
+        topic.append(spark, batch, batch_marker=batch_marker(checkpoint, batch_id),
                      log_path=delivery_log, log_cols=("message_id", "channel_id"))
 
     writer = (published.writeStream.outputMode("append").foreachBatch(publish)
