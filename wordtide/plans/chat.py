@@ -10,6 +10,7 @@ from wordtide.operators import changelog, cloud, messages, tokens
 from wordtide.session import new_work_dir
 from wordtide.sources.tables import read_table, spread
 from wordtide.sources.topics import FileTopic
+from wordtide.streaming.ingest import delivered
 
 # Name of the input topic the ingest job appends to.
 INPUT_TOPIC = "msg-in"
@@ -147,19 +148,25 @@ def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, events: DataFrame, bots: DataFrame,
-                     topic: FileTopic) -> DataFrame:
-    """Append created, non-collector messages to ``topic``; returns what was sent."""
+                     topic: FileTopic, delivery_log: str | None = None) -> bool:
+    """Append created, non-collector messages to ``topic`` as key-less records.
+
+    With ``delivery_log`` the message and channel ids of every record are
+    kept beside its partition and offset.
+    """
     published = messages.encode_payload(messages.publishable_messages(events, bots))
-    topic.append(spark, published)
-    return published
+    return topic.append(spark, published, log_path=delivery_log,
+                        log_cols=("message_id", "channel_id"))
 
 
 def ingest_chat_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish created messages (not the collector's) to a fresh input topic.
 
-    Returns ``message_id``, ``channel_id`` and ``value`` of every published
-    record; the topic itself stores only the value, as a key-less record.
+    Returns ``message_id``, ``channel_id`` and ``value`` of every record now
+    in the topic, read back through the delivery log.
     """
     events, bots = _events(spark, tables_dir)
-    topic = FileTopic(new_work_dir(spark, "ingest") + "/topic", INPUT_TOPIC)
-    return publish_messages(spark, events, bots, topic)
+    work = new_work_dir(spark, "ingest")
+    topic = FileTopic(f"{work}/topic", INPUT_TOPIC)
+    publish_messages(spark, events, bots, topic, delivery_log=f"{work}/delivery_log")
+    return delivered(spark, topic, f"{work}/delivery_log")
