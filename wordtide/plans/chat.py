@@ -141,6 +141,19 @@ def normalized_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("n_forms")))
 
 
+def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC day each word was first posted in a counted message, with its count.
+
+    For "new words" panels: a plain aggregate per word (earliest posting
+    time, occurrences), so a very common word is reduced inside each task.
+    """
+    events, bots = _events(spark, tables_dir)
+    words = tokens.tokens(messages.publishable_messages(events, bots), keep=("created_at",))
+    firsts = words.groupBy("word").agg(F.min("created_at").alias("first_at"),
+                                       F.count(F.lit(1)).alias("word_count"))
+    return firsts.select("word", changelog.utc_day("first_at").alias("first_day"), "word_count")
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)
