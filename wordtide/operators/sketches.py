@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard error of the distinct-word estimate (HyperLogLog++).
-DISTINCT_RSD = 0.005
+# Log2 of the HyperLogLog register count for the distinct-word estimate:
+# 2^16 registers give a relative standard error of about 0.4%.
+DISTINCT_LG_K = 16
 # Counters kept per task by the heavy-hitter summary; each estimate is at most
 # N / (counters + 1) below the exact count of a word among N words.
 HEAVY_COUNTERS = 4000
@@ -23,10 +24,15 @@ HEAVY_COUNTERS = 4000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_vocabulary(words: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """One row: exact ``n_tokens`` and estimated ``n_words`` (distinct words)."""
+def approx_vocabulary(words: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """One row: exact ``n_tokens`` and estimated ``n_words`` (distinct words).
+
+    Each task builds a HyperLogLog sketch of its words (a few tens of KB
+    whatever the vocabulary) and the sketches are merged.
+    """
     return words.agg(F.count(F.lit(1)).alias("n_tokens"),
-                     F.approx_count_distinct("word", rsd).alias("n_words_estimate"))
+                     F.hll_sketch_agg("word", lg_k).alias("sketch")).select(
+        "n_tokens", F.hll_sketch_estimate("sketch").cast("long").alias("n_words_estimate"))
 
 
 def _misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
