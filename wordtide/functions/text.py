@@ -73,13 +73,13 @@ def count_matches(text: Column | str, pattern: str) -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(pattern)), F.lit(0)).cast("long")
 
 
-def _nfc_batch(words: pd.Series) -> pd.Series:
-    return words.str.normalize("NFC")
-
-
 def nfc(text: Column | str) -> Column:
     """Unicode NFC form of the text: composed accents, otherwise unchanged.
 
-    Spark has no normalisation function, so this runs in Arrow batches.
+    Spark has no normalisation function, so this runs in Arrow batches; the
+    batch function is self-contained, so it ships to Python workers by value.
     """
-    return F.pandas_udf(_nfc_batch, "string")(_col(text))
+    def normalize(words: pd.Series) -> pd.Series:
+        return words.str.normalize("NFC")
+
+    return F.pandas_udf(normalize, "string")(_col(text))

@@ -7,10 +7,9 @@ heaviest words and a quantile sketch for how skewed the counts are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,35 +34,43 @@ def approx_vocabulary(words: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
         "n_tokens", F.hll_sketch_estimate("sketch").cast("long").alias("n_words_estimate"))
 
 
-def _misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """Summarise one task's words in at most ``counters`` counters.
+def misra_gries_summary(
+        counters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that summarises its words in at most ``counters`` counters.
 
     Each Arrow batch is counted exactly (vectorised), merged into the running
     summary, and the summary is cut back by subtracting the (counters+1)-th
     largest count: the mergeable form of the Misra-Gries algorithm.  The last
-    row (null word) carries the number of words the task saw.
+    row (null word) carries the number of words the task saw.  The function
+    is self-contained, so it ships to Python workers by value.
     """
-    words = pa.array([], pa.string())
-    counts = pa.array([], pa.int64())
-    seen = 0
-    for batch in batches:
-        col = batch.column(0)
-        seen += len(col)
-        vc = pc.value_counts(col)
-        merged = (pa.table({"word": pa.concat_arrays([words, vc.field("values").cast(pa.string())]),
-                            "n": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])})
-                  .group_by("word").aggregate([("n", "sum")]))
-        words, counts = merged.column("word").combine_chunks(), merged.column("n_sum").combine_chunks()
-        if len(counts) > counters:
-            ordered = pc.array_sort_indices(counts, order="descending")
-            threshold = counts[ordered[counters].as_py()].as_py()
-            reduced = pc.subtract(counts, threshold)
-            keep = pc.greater(reduced, 0)
-            words, counts = pc.filter(words, keep), pc.filter(reduced, keep)
-    yield pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([words, pa.array([None], pa.string())]),
-         pa.concat_arrays([counts, pa.array([seen], pa.int64())])],
-        names=["word", "n"])
+    def summarise(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        words = pa.array([], pa.string())
+        counts = pa.array([], pa.int64())
+        seen = 0
+        for batch in batches:
+            col = batch.column(0)
+            seen += len(col)
+            vc = pc.value_counts(col)
+            merged = (pa.table({"word": pa.concat_arrays([words, vc.field("values").cast(pa.string())]),
+                                "n": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])})
+                      .group_by("word").aggregate([("n", "sum")]))
+            words = merged.column("word").combine_chunks()
+            counts = merged.column("n_sum").combine_chunks()
+            if len(counts) > counters:
+                ordered = pc.array_sort_indices(counts, order="descending")
+                threshold = counts[ordered[counters].as_py()].as_py()
+                reduced = pc.subtract(counts, threshold)
+                keep = pc.greater(reduced, 0)
+                words, counts = pc.filter(words, keep), pc.filter(reduced, keep)
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([words, pa.array([None], pa.string())]),
+             pa.concat_arrays([counts, pa.array([seen], pa.int64())])],
+            names=["word", "n"])
+
+    return summarise
 
 
 def heavy_hitters(words: DataFrame, report_share: float = 0.005,
@@ -81,7 +88,7 @@ def heavy_hitters(words: DataFrame, report_share: float = 0.005,
     if error_share * 2 > report_share - drop_share:
         raise ValueError("too few counters for the requested shares")
     summaries = words.select("word").mapInArrow(
-        lambda it: _misra_gries(it, counters), "word string, n long")
+        misra_gries_summary(counters), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
     # At most 1 / report_share words can reach the report threshold, so the
     # best `counters` estimates hold them all; the null word carries N.
