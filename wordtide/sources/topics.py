@@ -14,7 +14,7 @@ checkpoint reuses the saved floor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.sources.files import ensure_dir, exists, has_data_files
@@ -127,12 +127,11 @@ class FileTopic:
             (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_row"),
         ).persist()
         try:
-            sizes = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).persist()
+            sizes = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("n"))
             # One row per task: where its numbering starts.  Bounded by the task
             # count, so it is broadcast to the tasks.
             starts = sizes.select(
                 "_task", (F.sum("n").over(Window.orderBy("_task")) - F.col("n")).alias("_start"))
-            total = sizes.agg(F.sum("n").alias("t")).first()["t"] or 0
             records = numbered.join(F.broadcast(starts), "_task").select(
                 *log_cols,
                 F.lit(None).cast("binary").alias("key"),
@@ -142,10 +141,13 @@ class FileTopic:
                 (F.lit(base) + F.col("_start") + F.col("_row")).cast("long").alias("offset"),
                 F.current_timestamp().alias("timestamp"),
                 F.lit(CREATE_TIME).alias("timestamp_type"))
-            records.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(self.path)
+            written = Observation()
+            (records.select(*TOPIC_RECORD.fieldNames())
+             .observe(written, F.count(F.lit(1)).alias("n"))
+             .write.mode("append").parquet(self.path))
+            total = written.get["n"]
             if log_path:
                 records.select(*log_cols, "partition", "offset").write.mode("append").parquet(log_path)
-            sizes.unpersist()
         finally:
             numbered.unpersist()
         self._next_offset = base + total
