@@ -196,3 +196,15 @@ def test_appended_offsets_are_dense_and_unique(spark, tmp_path):
     offsets = sorted(r["offset"] for r in topic.read(spark).collect())
     assert offsets == list(range(73))
     assert topic.next_offset(spark) == 73
+
+
+def test_counts_live_in_the_checkpoint_state(spark, tmp_path):
+    topic = FileTopic(str(tmp_path / "in"), "msg-in")
+    out = FileTopic(str(tmp_path / "out"), "msg-out")
+    ck = str(tmp_path / "ck")
+    _send(spark, topic, ["oi mundo", "oi  Oi", None])
+    _drain(start_counting(spark, topic.stream(spark), out, ck))
+    state = spark.read.format("statestore").load(ck)
+    flat = state.select(F.col("key.word").alias("word"), F.col("value.*"))
+    counts = {r[0]: r[1] for r in flat.collect()}
+    assert counts == {"oi": 2, "mundo": 1, "Oi": 1}
