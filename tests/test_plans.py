@@ -60,3 +60,12 @@ def test_per_group_top_lists_limit_before_the_shuffle(spark, sf001):
 
 def test_collector_list_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_of(chat.chat_word_count(spark, sf001))
+
+
+def test_resets_scan_and_parse_the_changelog_once(spark, sf001):
+    df = changelog.count_resets(spark, sf001)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert final.count("parseJson") == 1
+    assert "ReusedExchange" in final
