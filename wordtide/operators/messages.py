@@ -68,27 +68,22 @@ def ingest_outcomes(events: DataFrame, bots: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events")))
 
 
-def created_texts(events: DataFrame) -> DataFrame:
-    """``message_id``, ``author_id``, ``content`` of each message's create event.
+def created_and_last_edit(events: DataFrame) -> DataFrame:
+    """``message_id``, ``author_id``, ``before`` and ``after`` of every edited message.
 
-    Redelivered creates are exact repeats; the latest received one is kept.
+    ``before`` is the created text and ``after`` the latest edit (latest
+    ``edited_at``, then ``received_at``).  One aggregate per message id over a
+    single scan; messages without both a create and an edit are left out.
     """
-    created = created_messages(events)
-    return created.groupBy("message_id").agg(
-        F.max_by(F.struct("author_id", "content"), F.col("received_at")).alias("c")
-    ).select("message_id", "c.author_id", "c.content")
-
-
-def last_edits(events: DataFrame) -> DataFrame:
-    """``message_id``, ``content`` of each message's latest edit.
-
-    Latest means latest ``edited_at``, then latest ``received_at``; a message
-    has a handful of edits, so grouping by message id stays balanced.
-    """
-    edits = events.filter(F.col("event_type") != CREATE_EVENT)
-    order = F.struct("edited_at", "received_at", "content")
-    return edits.groupBy("message_id").agg(F.max(order).alias("e")).select(
-        "message_id", F.col("e.content").alias("content"))
+    is_create = F.col("event_type") == CREATE_EVENT
+    per_message = events.groupBy("message_id").agg(
+        F.max_by(F.struct("author_id", "content"),
+                 F.when(is_create, F.col("received_at"))).alias("c"),
+        F.max(F.when(is_create, True)).alias("has_create"),
+        F.max(F.when(~is_create, F.struct("edited_at", "received_at", "content"))).alias("e"))
+    return (per_message.filter(F.col("has_create") & F.col("e").isNotNull())
+            .select("message_id", "c.author_id", F.col("c.content").alias("before"),
+                    F.col("e.content").alias("after")))
 
 
 def delay_micros(events: DataFrame) -> DataFrame:

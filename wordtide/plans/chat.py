@@ -87,14 +87,13 @@ def edit_word_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     per word over all such messages, non-zero ones only.
     """
     events, bots = _events(spark, tables_dir)
-    created = messages.drop_own_messages(messages.created_texts(events),
-                                         messages.collector_accounts(bots))
-    edited = messages.last_edits(events)
-    pairs = created.select("message_id", F.col("content").alias("before")).join(
-        edited.select("message_id", F.col("content").alias("after")), "message_id")
-    lost = tokens.tokens(pairs, "before").withColumn("d", F.lit(-1))
-    gained = tokens.tokens(pairs, "after").withColumn("d", F.lit(1))
-    return (lost.unionByName(gained).groupBy("word")
+    pairs = messages.drop_own_messages(messages.created_and_last_edit(events),
+                                       messages.collector_accounts(bots))
+    # Each pair becomes two signed texts, so both sides are tokenised in one pass.
+    signed = pairs.select(F.inline(F.array(
+        F.struct(F.col("before").alias("text"), F.lit(-1).alias("d")),
+        F.struct(F.col("after").alias("text"), F.lit(1).alias("d")))))
+    return (tokens.tokens(signed, "text", keep=("d",)).groupBy("word")
             .agg(F.sum("d").cast("long").alias("word_delta"))
             .filter(F.col("word_delta") != 0))
 
