@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import text
@@ -153,6 +153,26 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return firsts.select("word", changelog.utc_day("first_at").alias("first_day"), "word_count")
 
 
+def bot_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the counted text comes from bots, humans and unknown authors.
+
+    Other bots stay in the count (only the collector is left out), so this
+    sizes their weight in the cloud.  ``author_kind`` is ``bot``, ``human`` or
+    ``unknown`` (no author flag); ``share`` is the kind's part of all counted
+    words.
+    """
+    events, bots = _events(spark, tables_dir)
+    kind = (F.when(F.col("author_is_bot"), "bot")
+            .when(~F.col("author_is_bot"), "human").otherwise("unknown"))
+    per_kind = (messages.publishable_messages(events, bots)
+                .groupBy(kind.alias("author_kind"))
+                .agg(F.count(F.lit(1)).alias("n_messages"),
+                     F.sum(text.count_words("content")).cast("long").alias("n_words")))
+    everything = Window.partitionBy()
+    return per_kind.withColumn(
+        "share", F.try_divide(F.col("n_words"), F.sum("n_words").over(everything)))
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)
