@@ -158,3 +158,13 @@ def test_count_resets_across_chunk_boundaries(spark):
         got = rows_of(changelog.count_resets(df, chunk_micros=chunk).collect(),
                       ["word", "partition", "offset", "previous_count", "word_count"])
         assert_same_rows(got, want, f"chunk {chunk}")
+
+
+def test_clouds_come_out_in_rank_order(spark):
+    buckets = spark.createDataFrame([(f"w{i}", i % 7) for i in range(100)],
+                                    "word string, metric bigint").repartition(5)
+    rows = cloud.tag_cloud(buckets, 10).collect()
+    assert [(r["metric"], r["word"]) for r in rows] == sorted(
+        [(r["metric"], r["word"]) for r in rows], key=lambda t: (-t[0], t[1]))
+    ranks = [r["rank"] for r in cloud.ranked(buckets, 10).collect()]
+    assert ranks == list(range(1, 11))

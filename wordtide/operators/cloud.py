@@ -102,14 +102,17 @@ def tag_cloud(buckets: DataFrame, size: int = CLOUD_SIZE,
     everything = Window.partitionBy()
     scaled = font_size(F.col("metric"), F.min("metric").over(everything),
                        F.max("metric").over(everything), min_font, max_font)
-    return top.select("word", "metric", scaled.alias("font_size"))
+    # The kept rows sit in one partition here, so this is their full order.
+    return (top.select("word", "metric", scaled.alias("font_size"))
+            .sortWithinPartitions(F.col("metric").desc(), F.col("word").asc()))
 
 
 def ranked(buckets: DataFrame, size: int, metric: str = "metric") -> DataFrame:
     """``rank`` 1..size, ``word``, metric of the top buckets."""
     w = Window.orderBy(F.col(metric).desc(), F.col("word").asc())
     top = top_terms(buckets, size, metric)
-    return top.select(F.row_number().over(w).alias("rank"), "word", metric)
+    return (top.select(F.row_number().over(w).alias("rank"), "word", metric)
+            .sortWithinPartitions("rank"))
 
 
 def top_per_group(buckets: DataFrame, group: str, size: int,
