@@ -38,7 +38,7 @@ def current_top(spark: SparkSession, store: BatchStore) -> DataFrame:
     if last is None:
         return spark.createDataFrame([], TOP_LIST)
     return (store.read(spark).filter(F.col("batch_id") == F.lit(last))
-            .select(*TOP_LIST.fieldNames()))
+            .select(*TOP_LIST.fieldNames()).orderBy("rank"))
 
 
 def refresh_top(spark: SparkSession, changed: DataFrame, store: BatchStore, batch_id: int,
