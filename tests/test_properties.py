@@ -82,3 +82,22 @@ def test_piece_counts_agree_with_exploded_pieces(spark, msgs):
     pieces = [p for t in msgs if t is not None for p in t.split(" ")]
     assert (row["w"] or 0) == len([p for p in pieces if p])
     assert (row["p"] or 0) == len(pieces)
+
+
+buckets = st.dictionaries(st.text(alphabet="abcç😀 ", min_size=1, max_size=4),
+                          st.integers(min_value=0, max_value=50), max_size=80)
+
+
+@SETTINGS
+@given(buckets, st.integers(min_value=1, max_value=60))
+def test_tag_cloud_is_the_brute_force_top_k(spark, metrics, size):
+    from wordtide.operators.cloud import tag_cloud
+    df = spark.createDataFrame(list(metrics.items()), "word string, metric bigint")
+    got = [(r["word"], r["metric"], r["font_size"]) for r in tag_cloud(df, size).collect()]
+    top = sorted(metrics.items(), key=lambda kv: (-kv[1], kv[0]))[:size]
+    assert [(w, m) for w, m, _ in got] == top
+    if top:
+        lo, hi = min(m for _, m in top), max(m for _, m in top)
+        for _, m, f in got:
+            want = 72.0 if hi == lo else 18 + 54 * (m - lo) / (hi - lo)
+            assert abs(f - want) < 1e-9
