@@ -18,7 +18,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A table folder under TEST_DATA_DIR; the ``odd`` copy is skipped when absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd-row copy of the tables next to the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -14,9 +14,7 @@ from wordtide.plans import changelog, index, streams
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
     from tests.conftest import data_dir
-    import os
-    return data_dir(request.param) if request.param != "odd" else os.path.join(
-        os.environ["TEST_DATA_DIR"], "odd")
+    return data_dir(request.param)
 
 
 def test_parse_and_reject(spark, tables):
