@@ -106,3 +106,26 @@ def test_stream_top_terms_is_the_top_fifty(spark, sf001, records):
     got = sorted(streams.stream_top_terms(spark, sf001).collect(), key=lambda r: r["rank"])
     assert [(r["rank"], r["word"], r["word_count"]) for r in got] == [
         (i + 1, w, c) for i, (w, c) in enumerate(best)]
+
+
+def test_casefolded_word_count_against_python(spark, sf001):
+    import unicodedata
+    from wordtide.plans import chat
+    counts = Counter()
+    forms = Counter()
+    for w, c in brute_chat_counts(sf001).items():
+        key = unicodedata.normalize("NFC", unicodedata.normalize("NFC", w).casefold())
+        counts[key] += c
+        forms[key] += 1
+    got = rows_of(chat.casefolded_word_count(spark, sf001).collect(), ["word", "word_count", "n_forms"])
+    assert_same_rows(got, Counter((w, counts[w], forms[w]) for w in counts))
+
+
+def brute_chat_counts(tables_dir):
+    collector = {b["account_id"] for b in brute.table(tables_dir, "bots")
+                 if b["role"] == "collector" and b["deployment"] == "prod"}
+    counts = Counter()
+    for e in brute.table(tables_dir, "chat_events"):
+        if e["event_type"] == "MESSAGE_CREATE" and e["author_id"] not in collector:
+            counts.update(brute.words_of(e["content"]))
+    return counts

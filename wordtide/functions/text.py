@@ -83,3 +83,15 @@ def nfc(text: Column | str) -> Column:
         return words.str.normalize("NFC")
 
     return F.pandas_udf(normalize, "string")(_col(text))
+
+
+def nfc_casefold(text: Column | str) -> Column:
+    """NFC form after Unicode full case folding (``Oi``, ``OI`` and ``oi`` agree).
+
+    Folding follows the Unicode case-folding table as Python applies it; the
+    result is normalised to NFC again, since folding can decompose.
+    """
+    def fold(words: pd.Series) -> pd.Series:
+        return words.str.normalize("NFC").str.casefold().str.normalize("NFC")
+
+    return F.pandas_udf(fold, "string")(_col(text))

@@ -173,6 +173,19 @@ def bot_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         "share", F.try_divide(F.col("n_words"), F.sum("n_words").over(everything)))
 
 
+def casefolded_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts after NFC normalisation and Unicode case folding.
+
+    Sizes how much of the cloud differs only by case or accent encoding:
+    ``n_forms`` is the number of raw spellings that fold together.  As with
+    ``normalized_word_count`` only the distinct words go through Python.
+    """
+    counts = chat_word_count(spark, tables_dir)
+    return (counts.select(text.nfc_casefold("word").alias("word"), "word_count")
+            .groupBy("word").agg(F.sum("word_count").cast("long").alias("word_count"),
+                                 F.count(F.lit(1)).alias("n_forms")))
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)
