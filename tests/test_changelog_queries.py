@@ -116,3 +116,16 @@ def test_quantiles_are_close_input_values(spark, tables):
         positions = [i + 1 for i, v in enumerate(values) if v == row["value"]]
         assert positions, row
         assert min(abs(pos - row["p"] * n) for pos in positions) <= 0.005 * n + 1
+
+
+def test_index_vs_topic_reconciliation(spark, tables):
+    recount = brute.word_count(brute.input_records(tables))
+    stored = {d["word"]: d["word_count"] for d in _main_docs(tables) if d["word"] is not None}
+    want = Counter()
+    for w in set(recount) | set(stored):
+        s, t = stored.get(w), recount.get(w)
+        if w not in stored or w not in recount or s is None or s != t:
+            want[(w, s, t)] += 1
+    got = rows_of(changelog.index_vs_topic_reconciliation(spark, tables).collect(),
+                  ["word", "index_count", "topic_count"])
+    assert_same_rows(got, want)

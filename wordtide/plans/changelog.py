@@ -72,6 +72,20 @@ def index_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.drift(stored, implied_index(spark, tables_dir))
 
 
+def index_vs_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words whose main-index total differs from a recount of the input topic.
+
+    Catches lost or double-counted batches end to end: the topic is recounted
+    in one batch and compared word by word with the stored documents.
+    ``index_count`` or ``topic_count`` is null on the side that lacks the word.
+    """
+    stored = main_index_docs(spark, tables_dir).filter(F.col("word").isNotNull())
+    recount = tokens.topic_word_count(input_records(spark, tables_dir))
+    return (index.drift(stored, recount)
+            .select("word", F.col("stored_count").alias("index_count"),
+                    F.col("implied_count").alias("topic_count")))
+
+
 def write_snapshot(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Write an index snapshot to a new folder and read it back."""
     docs.select("doc_id", "word", "word_count").write.mode("errorifexists").parquet(path)
@@ -121,4 +135,5 @@ def index_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame
 __all__ = ["parse_changelog_records", "reject_malformed_changelog", "reject_reason_counts",
            "count_resets", "resent_changelog_records", "index_drift_report",
            "upsert_changelog_into_index", "reseed_index_from_topic", "index_snapshot_compaction",
+           "index_vs_topic_reconciliation",
            "implied_index"]
