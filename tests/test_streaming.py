@@ -208,3 +208,24 @@ def test_counts_live_in_the_checkpoint_state(spark, tmp_path):
     flat = state.select(F.col("key.word").alias("word"), F.col("value.*"))
     counts = {r[0]: r[1] for r in flat.collect()}
     assert counts == {"oi": 2, "mundo": 1, "Oi": 1}
+
+
+def test_archive_resumes_without_duplicates(spark, tmp_path):
+    from wordtide.sources.tables import TOPIC_RECORD
+    from wordtide.streaming.archive import start_archive
+
+    src = str(tmp_path / "src")
+
+    def land(rows):
+        spark.createDataFrame([(None, v.encode(), "msg-in", 0, o, None, 0) for o, v in rows],
+                              TOPIC_RECORD).write.mode("append").parquet(src)
+
+    land([(0, "a"), (1, "b"), (1, "b")])     # the second (0, 1) row is a copy of the first
+    archive, ck = str(tmp_path / "archive"), str(tmp_path / "ck")
+    topic = FileTopic(src, "msg-in")
+    _drain(start_archive(spark, topic.stream(spark), archive, ck))
+    land([(2, "b"), (1, "b")])                # a resend at a new offset, and a late copy
+    _drain(start_archive(spark, topic.stream(spark), archive, ck))
+    _drain(start_archive(spark, topic.stream(spark), archive, ck))
+    rows = sorted((r["offset"], bytes(r["value"]).decode()) for r in spark.read.parquet(archive).collect())
+    assert rows == [(0, "a"), (1, "b"), (2, "b")]
