@@ -122,6 +122,10 @@ class FileTopic:
             return False
         base = self.next_offset(spark)
         task = F.spark_partition_id()
+        if log_path:
+            # A fixed row order inside each task makes the numbering the same
+            # if a lost task is recomputed between the topic and log writes.
+            values = values.sortWithinPartitions(*log_cols, "value")
         numbered = values.select(
             *log_cols, F.col("value").cast("binary").alias("value"), task.alias("_task"),
             (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_row"),
