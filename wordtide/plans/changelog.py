@@ -104,12 +104,15 @@ def reseed_index_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     The recounted index is written as a new snapshot, and the totals are
     published to a changelog topic so a live chain can continue from them.
     """
-    totals = tokens.topic_word_count(input_records(spark, tables_dir))
+    totals = tokens.topic_word_count(input_records(spark, tables_dir)).persist()
     work = new_work_dir(spark, "reseed")
-    FileTopic(f"{work}/changelog", CHANGELOG_TOPIC).append(
-        spark, changelog.pack_totals(totals).select("value"))
-    updated = index.upsert(main_index_docs(spark, tables_dir), totals)
-    return write_snapshot(spark, updated, f"{work}/snapshot")
+    try:
+        FileTopic(f"{work}/changelog", CHANGELOG_TOPIC).append(
+            spark, changelog.pack_totals(totals).select("value"))
+        updated = index.upsert(main_index_docs(spark, tables_dir), totals)
+        return write_snapshot(spark, updated, f"{work}/snapshot")
+    finally:
+        totals.unpersist()
 
 
 def build_daily_upserts(spark: SparkSession, records: DataFrame, store: IndexStore) -> None:
