@@ -16,3 +16,18 @@ def test_query_writes_parquet(spark, sf001, tmp_path):
     out = str(tmp_path / "cloud")
     main(["query", "terms_max", sf001, "--output", out])
     assert spark.read.parquet(out).columns == ["word", "metric"]
+
+
+def test_count_and_bridge_commands_drain_a_topic(spark, tmp_path):
+    from wordtide.sources.store import IndexStore
+    from wordtide.sources.topics import FileTopic
+
+    topic = FileTopic(str(tmp_path / "in"), "msg-in")
+    # Made-up messages for the test.
+    topic.append(spark, spark.createDataFrame([(b"oi mundo",), (b"oi",)], "value binary"))
+    changelog, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    main(["count", "--input", topic.path, "--changelog", changelog, "--checkpoint", ck,
+          "--start", "earliest"])
+    main(["bridge", "--changelog", changelog, "--index", str(tmp_path / "idx"),
+          "--quarantine", str(tmp_path / "q"), "--checkpoint", str(tmp_path / "ckb")])
+    assert dict(IndexStore(str(tmp_path / "idx")).read(spark).collect()) == {"oi": 2, "mundo": 1}
