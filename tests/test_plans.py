@@ -23,7 +23,11 @@ BATCH_QUERIES = [
     chat.guild_top_words, chat.ingest_filter_summary, index.terms_max,
     index.dashboard_tag_cloud_max, index.per_index_tag_clouds, index.long_words_over_cap,
     topic.word_count, topic.vocabulary_size, topic.running_count_changelog,
-    topic.token_reconciliation, topic.split_message_tokens,
+    topic.token_reconciliation, topic.split_message_tokens, chat.channel_top_words,
+    chat.hourly_word_counts, chat.edit_word_delta, chat.late_event_report,
+    chat.mention_and_link_counts, chat.word_first_seen, chat.bot_word_share, chat.chat_tag_cloud,
+    changelog.index_vs_topic_reconciliation, topic.approx_vocabulary_size,
+    index.approx_count_quantiles, index.terms_all_metrics, index.top_terms_doc_count_100,
 ]
 
 
