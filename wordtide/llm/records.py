@@ -118,7 +118,10 @@ class TextEncoder:
         return self._encode_whole(first) + b"".join(map(self._chunks.__getitem__, chunks))
 
 
-encoder = lru_cache(maxsize=1)(TextEncoder)
+@lru_cache(maxsize=1)
+def encoder(path: str) -> TextEncoder:
+    """This worker's encoder, with what it has cached."""
+    return TextEncoder(path)
 
 
 def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> None:

@@ -204,7 +204,10 @@ class ChunkTokenizer:
         return " ".join(map(self._names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-tokenizer = lru_cache(maxsize=1)(ChunkTokenizer)
+@lru_cache(maxsize=1)
+def tokenizer(path: str) -> ChunkTokenizer:
+    """This worker's tokenizer, with what it has cached."""
+    return ChunkTokenizer(path)
 
 
 def bpe_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
