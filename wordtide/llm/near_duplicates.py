@@ -10,6 +10,9 @@ time; after each batch the pair is dropped if, given the agreements so far, the
 posterior chance that it is similar enough is below ``MISS``.  What survives is
 decided on the full sets.
 
+Nodes of which over a quarter is found nowhere else cannot be similar to any other
+and are set aside first.
+
 A bucket of n nodes has n * n / 2 pairs.  Since only the groups matter, each round
 tests one pair per node, with the head of a bucket it shares with the node.  Later
 rounds take other heads, and only where a bucket still holds several groups.  The
@@ -37,6 +40,7 @@ BANDS, ROWS = 32, 4
 BATCH = 16                   # hashes compared before each decision
 MISS = 1e-6                  # chance of dropping a similar pair at one decision
 STAR_ROUNDS = 3
+PRUNE_ROUNDS = 2
 HASHES = BANDS * ROWS
 _FACTORS = (b.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (b.mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -167,6 +171,27 @@ def _links(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def _linkable(details: DataFrame) -> DataFrame:
+    """The nodes that can be similar to any other at all.
+
+    A set of which over a quarter is found in no other set is too far from all of
+    them.  Setting those aside leaves more sets with shingles of their own, so the
+    test is repeated.  It clears crowds of texts that only share a passage.
+    """
+    nodes = details
+    for _ in range(PRUNE_ROUNDS):
+        alone = (nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+                 .agg(F.count("*").alias("times"), F.min("node").alias("node"))
+                 .where("times = 1").groupBy("node").agg(F.count("*").alias("own")))
+        size = F.size("shingles")
+        left = (nodes.join(alone, "node", "left")
+                .where(100 * (size - F.coalesce("own", F.lit(0))) >= SIMILARITY_PERCENT * size)
+                .select("node"))
+        left = store(left, "linkable-nodes")
+        nodes = details.join(left, "node")
+    return left
+
+
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     """One pair per node: the bucket head of another group with which it shares most bands."""
     order = F.xxhash64("node", F.lit(turn))
@@ -223,6 +248,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _detail(b.id_filter(candidates)), "node long, signature binary, shingles array<long>")
         .join(candidates, "node").dropDuplicates(["node"]), "sets")
 
+    members = store(members.join(_linkable(details), "node").select("node", "band"), "linkable")
+
     # Which group each node is in so far; nodes that are not listed are on their own.
     links = None
     grouped = members.withColumn("root", F.col("node"))
