@@ -73,3 +73,9 @@ def test_resets_scan_and_parse_the_changelog_once(spark, sf001):
     assert final.count("Scan parquet") == 1
     assert final.count("parseJson") == 1
     assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("query", [topic.read_input_topic, chat.drop_own_messages])
+def test_row_by_row_queries_do_not_shuffle(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "RoundRobin" not in plan

@@ -1,24 +1,22 @@
 """Bounded-memory summaries: distinct words, heavy hitters and quantiles.
 
 These answer sizing questions without holding every word: a HyperLogLog
-register set for the vocabulary size, mergeable Misra-Gries summaries for the
-heaviest words and a quantile sketch for how skewed the counts are.
+register set for the vocabulary size, a frequent-items sketch for the heaviest
+words and a quantile sketch for how skewed the counts are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from math import ceil
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Log2 of the HyperLogLog register count for the distinct-word estimate:
 # 2^16 registers give a relative standard error of about 0.4%.
 DISTINCT_LG_K = 16
-# Counters kept per task by the heavy-hitter summary; each estimate is at most
-# N / (counters + 1) below the exact count of a word among N words.
-HEAVY_COUNTERS = 4000
+# Words tracked per task by the frequent-items sketch; its error falls with their number.
+HEAVY_COUNTERS = 10_000
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -34,72 +32,22 @@ def approx_vocabulary(words: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
         "n_tokens", F.hll_sketch_estimate("sketch").cast("long").alias("n_words_estimate"))
 
 
-def misra_gries_summary(
-        counters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that summarises its words in at most ``counters`` counters.
-
-    Each Arrow batch is counted exactly (vectorised), merged into the running
-    summary, and the summary is cut back by subtracting the (counters+1)-th
-    largest count: the mergeable form of the Misra-Gries algorithm.  The last
-    row (null word) carries the number of words the task saw.  The function
-    is self-contained, so it ships to Python workers by value.
-    """
-    def summarise(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        words = pa.array([], pa.string())
-        counts = pa.array([], pa.int64())
-        seen = 0
-        for batch in batches:
-            col = batch.column(0)
-            seen += len(col)
-            vc = pc.value_counts(col)
-            merged = (pa.table({"word": pa.concat_arrays([words, vc.field("values").cast(pa.string())]),
-                                "n": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])})
-                      .group_by("word").aggregate([("n", "sum")]))
-            words = merged.column("word").combine_chunks()
-            counts = merged.column("n_sum").combine_chunks()
-            if len(counts) > counters:
-                ordered = pc.array_sort_indices(counts, order="descending")
-                threshold = counts[ordered[counters].as_py()].as_py()
-                reduced = pc.subtract(counts, threshold)
-                keep = pc.greater(reduced, 0)
-                words, counts = pc.filter(words, keep), pc.filter(reduced, keep)
-        yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([words, pa.array([None], pa.string())]),
-             pa.concat_arrays([counts, pa.array([seen], pa.int64())])],
-            names=["word", "n"])
-
-    return summarise
-
-
 def heavy_hitters(words: DataFrame, report_share: float = 0.005,
                   drop_share: float = 0.0025, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Words holding at least ``report_share`` of all words, with estimated counts.
 
-    One pass: every task keeps a Misra-Gries summary of its words, the
-    summaries are summed per word (their errors add up to at most N/(counters+1)),
-    and a word is reported when its estimate reaches the midpoint between
-    ``drop_share`` and ``report_share`` of N.  With the default counters every
-    word above ``report_share`` is reported, none below ``drop_share`` is, and
-    estimates are within 0.025% of N.
+    One pass over the words with Spark's frequent-items sketch, which tracks
+    ``counters`` words per task.  A word is reported when its estimate reaches the
+    midpoint between ``drop_share`` and ``report_share``; at most 2 / (their sum)
+    words can, and all of those are asked for.
     """
-    error_share = 1.0 / (counters + 1)
-    if error_share * 2 > report_share - drop_share:
-        raise ValueError("too few counters for the requested shares")
-    summaries = words.select("word").mapInArrow(
-        misra_gries_summary(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    # At most 1 / report_share words can reach the report threshold, so the
-    # best `counters` estimates hold them all; the null word carries N.
-    candidates = (merged.filter(F.col("word").isNotNull())
-                  .orderBy(F.col("n").desc(), F.col("word")).limit(counters))
-    bounded = candidates.unionByName(merged.filter(F.col("word").isNull()))
-    total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy())
-    threshold = total * F.lit((report_share + drop_share) / 2)
-    return (bounded.withColumn("threshold", threshold)
-            .filter(F.col("word").isNotNull() & (F.col("n") >= F.col("threshold")))
-            .select("word", F.col("n").alias("estimated_count")))
+    least = (report_share + drop_share) / 2
+    top = F.expr(f"approx_top_k(word, {ceil(1 / least) + 1}, {counters})")
+    return (words.agg(top.alias("top"), F.count("word").alias("total"))
+            .select(F.inline("top"), "total")
+            .where(F.col("count") >= F.col("total") * F.lit(least))
+            .select(F.col("item").alias("word"), F.col("count").alias("estimated_count")))
+
 
 def count_quantiles(values: DataFrame, column: str,
                     probabilities: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wordtide.functions import text
 from wordtide.operators import changelog, cloud, messages, tokens
 from wordtide.session import new_work_dir
-from wordtide.sources.tables import read_table, spread
+from wordtide.sources.tables import read_table
 from wordtide.sources.topics import FileTopic
-from wordtide.streaming.ingest import delivered
+from wordtide.streaming.ingest import MESSAGE_IDS, delivered
 
 # Name of the input topic the ingest job appends to.
 INPUT_TOPIC = "msg-in"
@@ -20,7 +20,7 @@ HOUR_MICROS = 3_600_000_000
 
 
 def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return spread(read_table(spark, tables_dir, "chat_events")), read_table(spark, tables_dir, "bots")
+    return read_table(spark, tables_dir, "chat_events"), read_table(spark, tables_dir, "bots")
 
 
 def drop_own_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,25 +193,23 @@ def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, events: DataFrame, bots: DataFrame,
-                     topic: FileTopic, delivery_log: str | None = None) -> bool:
+                     topic: FileTopic) -> bool:
     """Append created, non-collector messages to ``topic`` as key-less records.
 
-    With ``delivery_log`` the message and channel ids of every record are
-    kept beside its partition and offset.
+    The message and channel ids of every record are kept with it.
     """
     published = messages.encode_payload(messages.publishable_messages(events, bots))
-    return topic.append(spark, published, log_path=delivery_log,
-                        log_cols=("message_id", "channel_id"))
+    return topic.append(spark, published, extra=MESSAGE_IDS)
 
 
 def ingest_chat_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish created messages (not the collector's) to a fresh input topic.
 
     Returns ``message_id``, ``channel_id`` and ``value`` of every record now
-    in the topic, read back through the delivery log.
+    in the topic.
     """
     events, bots = _events(spark, tables_dir)
     work = new_work_dir(spark, "ingest")
     topic = FileTopic(f"{work}/topic", INPUT_TOPIC)
-    publish_messages(spark, events, bots, topic, delivery_log=f"{work}/delivery_log")
-    return delivered(spark, topic, f"{work}/delivery_log")
+    publish_messages(spark, events, bots, topic)
+    return delivered(spark, topic)

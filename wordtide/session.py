@@ -79,3 +79,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no other run uses: ``<checkpoint root>/wordtide/<name>-<id>``."""
     return f"{checkpoint_root(spark)}/wordtide/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def current_run(spark: SparkSession) -> str:
+    """The id of the streaming query whose micro-batch is being written, if any.
+
+    Spark keeps it in the checkpoint: a restart has the same id, and a query on a
+    new checkpoint has a new one even if the path was used before.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def evaluate(rows) -> None:
+    """Compute a replayed batch without writing it, so that its streaming state is committed."""
+    rows.write.format("noop").mode("overwrite").save()

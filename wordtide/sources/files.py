@@ -23,17 +23,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one visible file, at any depth."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible entries of a folder, sorted; subfolders are not searched."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return False
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+        return []
+    found = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name for name in found if not name.startswith(("_", ".")))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is there or it is not, never half-written."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
+def publish_folder(spark: SparkSession, hidden: str, visible: str) -> None:
+    """Make a finished folder visible to readers with one rename."""
+    fs, source = _fs(spark, hidden)
+    _, target = _fs(spark, visible)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {hidden} to {visible}")
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:

@@ -73,11 +73,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, nested: bool = False) -> DataFrame:
     """Streaming read of a Parquet folder, or of a single Parquet file.
 
     A file stream source watches a folder; a single file is read by watching
-    its folder with a name filter.
+    its folder with a name filter.  ``nested`` includes files in subfolders.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -85,24 +85,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", str(nested).lower()).parquet(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Streaming read of one table with its declared schema."""
     return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name])
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A table stored as a few large row groups is scanned by a few tasks; the
-    round-robin repartition spreads its rows over all cores.  A large table
-    already has more splits than cores and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -7,17 +7,20 @@ replays run from files and is what tests use; Kafka needs the
 
 Positions: ``earliest`` replays the whole log; ``latest`` skips what is there
 when the query first starts.  Kafka does this natively.  For a Parquet topic
-the highest offset of each partition is saved beside the checkpoint at first
+the highest offset of each partition is saved in the checkpoint at first
 start and the stream keeps only later records; a restart on the same
 checkpoint reuses the saved floor.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.sources.files import ensure_dir, exists, has_data_files
+from wordtide.session import current_run, evaluate
+from wordtide.sources.files import ensure_dir, exists, publish_folder
 from wordtide.sources.tables import TOPIC_RECORD, stream_parquet
 
 # Timestamp type of records stamped when they are appended (create time).
@@ -66,7 +69,8 @@ class FileTopic:
         """All records now in the topic folder (batch)."""
         if not exists(spark, self.path):
             return spark.createDataFrame([], TOPIC_RECORD)
-        return spark.read.schema(TOPIC_RECORD).parquet(self.path)
+        return (spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
+                .parquet(self.path))
 
     def stream(self, spark: SparkSession, start: str = "earliest",
                checkpoint: str | None = None,
@@ -77,7 +81,7 @@ class FileTopic:
         first append.
         """
         ensure_dir(spark, self.path)
-        records = stream_parquet(spark, self.path, TOPIC_RECORD, max_files_per_trigger)
+        records = stream_parquet(spark, self.path, TOPIC_RECORD, max_files_per_trigger, nested=True)
         if start == "earliest":
             return records
         if start != "latest":
@@ -103,8 +107,8 @@ class FileTopic:
             self._next_offset = 0 if row is None or row["m"] is None else int(row["m"]) + 1
         return self._next_offset
 
-    def append(self, spark: SparkSession, values: DataFrame, batch_marker: str | None = None,
-               log_path: str | None = None, log_cols: tuple[str, ...] = ()) -> bool:
+    def append(self, spark: SparkSession, values: DataFrame, batch_id: int | None = None,
+               extra: tuple[str, ...] = ()) -> bool:
         """Append each row's ``value`` (bytes) as a key-less record.
 
         Records of one append share a create timestamp and get consecutive
@@ -112,22 +116,20 @@ class FileTopic:
         running sum of those counts gives each task its first offset, and each
         task numbers its rows from there, as a broker assigns offsets.
 
-        ``batch_marker`` makes the append happen once: a repeated call with the
-        same marker (a micro-batch replayed after a restart) writes nothing and
-        returns False.  ``log_path`` receives ``log_cols`` of every row with the
-        partition and offset its record got, a delivery log for audits.
+        The records are written where readers do not look and appear with one
+        rename.  ``batch_id`` makes a streaming query's append happen once: the
+        folder is named after the query and the batch, so a replayed batch finds
+        it and returns False.  ``extra`` columns are kept in the same files.
         """
-        marker = f"{self.path}/_appends/{batch_marker}" if batch_marker else None
-        if marker and has_data_files(spark, marker):
+        name = uuid.uuid4().hex if batch_id is None else f"{current_run(spark)}-{batch_id}"
+        visible = f"{self.path}/append={name}"
+        if exists(spark, visible):
+            evaluate(values)
             return False
         base = self.next_offset(spark)
         task = F.spark_partition_id()
-        if log_path:
-            # A fixed row order inside each task makes the numbering the same
-            # if a lost task is recomputed between the topic and log writes.
-            values = values.sortWithinPartitions(*log_cols, "value")
         numbered = values.select(
-            *log_cols, F.col("value").cast("binary").alias("value"), task.alias("_task"),
+            *extra, F.col("value").cast("binary").alias("value"), task.alias("_task"),
             (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_row"),
         ).persist()
         try:
@@ -137,7 +139,7 @@ class FileTopic:
             starts = sizes.select(
                 "_task", (F.sum("n").over(Window.orderBy("_task")) - F.col("n")).alias("_start"))
             records = numbered.join(F.broadcast(starts), "_task").select(
-                *log_cols,
+                *extra,
                 F.lit(None).cast("binary").alias("key"),
                 F.col("value"),
                 F.lit(self.name).alias("topic"),
@@ -146,27 +148,23 @@ class FileTopic:
                 F.current_timestamp().alias("timestamp"),
                 F.lit(CREATE_TIME).alias("timestamp_type"))
             written = Observation()
-            (records.select(*TOPIC_RECORD.fieldNames())
-             .observe(written, F.count(F.lit(1)).alias("n"))
-             .write.mode("append").parquet(self.path))
-            total = written.get["n"]
-            if log_path:
-                records.select(*log_cols, "partition", "offset").write.mode("append").parquet(log_path)
+            hidden = f"{self.path}/_pending/{uuid.uuid4().hex}"
+            (records.observe(written, F.count(F.lit(1)).alias("n"))
+             .write.mode("errorifexists").parquet(hidden))
+            publish_folder(spark, hidden, visible)
         finally:
             numbered.unpersist()
-        self._next_offset = base + total
-        if marker:
-            spark.createDataFrame([(batch_marker,)], "marker string").coalesce(1) \
-                .write.mode("errorifexists").parquet(marker)
+        self._next_offset = base + written.get["n"]
         return True
 
 
 def start_floors(spark: SparkSession, topic: FileTopic, checkpoint: str) -> DataFrame:
     """Per (topic, partition) the highest offset present when the query first started.
 
-    Saved beside the checkpoint on the first start and read back afterwards.
+    Saved in the checkpoint on the first start and read back afterwards, so a lost
+    checkpoint takes it along.
     """
-    path = f"{checkpoint.rstrip('/')}-start-floor"
+    path = f"{checkpoint.rstrip('/')}/start-floor"
     if not exists(spark, f"{path}/_SUCCESS"):
         (topic.read(spark).groupBy("topic", "partition")
          .agg(F.max("offset").alias("floor_offset"))

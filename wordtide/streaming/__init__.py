@@ -16,13 +16,3 @@ DRAIN = {"availableNow": True}
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments (default: drain and stop)."""
     return writer.trigger(**(trigger or DRAIN))
-
-
-def batch_marker(checkpoint: str, batch_id: int) -> str:
-    """A name for one micro-batch of one query, stable across restarts.
-
-    The same checkpoint replays a batch under the same id, so sinks that keep
-    these names can skip a batch they already wrote.
-    """
-    run = checkpoint.rstrip("/").replace("/", "_").replace(":", "_")
-    return f"{run}-{batch_id}"

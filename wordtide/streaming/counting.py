@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.operators.changelog import pack_totals
 from wordtide.operators.tokens import topic_word_count
 from wordtide.sources.topics import FileTopic, kafka_sink_options
-from wordtide.streaming import batch_marker, with_trigger
+from wordtide.streaming import with_trigger
 
 
 def running_counts(records: DataFrame) -> DataFrame:
@@ -27,8 +27,7 @@ def start_counting(spark: SparkSession, records: DataFrame, changelog: FileTopic
                    query_name: str | None = None) -> StreamingQuery:
     """Count words of a record stream and publish changed totals to ``changelog``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changelog.append(spark, pack_totals(batch).select("value"),
-                         batch_marker=batch_marker(checkpoint, batch_id))
+        changelog.append(spark, pack_totals(batch).select("value"), batch_id)
 
     writer = (running_counts(records).writeStream.outputMode("update")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from wordtide.operators.cloud import CLOUD_SIZE, keyword_guard, ranked
 from wordtide.operators.index import DEFAULT_KEYWORD_CAP
 from wordtide.operators.tokens import topic_word_count
+from wordtide.session import current_run
 from wordtide.sources.store import BatchStore
 from wordtide.streaming import with_trigger
 
@@ -28,24 +29,22 @@ def top_list_store(path: str) -> BatchStore:
     return BatchStore(path, TOP_LIST)
 
 
-def current_top(spark: SparkSession, store: BatchStore) -> DataFrame:
-    """The most recent committed top list.
-
-    Only the last committed batch's folder is read: the batch id is a folder
-    partition, so the filter prunes every older list.
-    """
-    last = store.commits(spark).agg(F.max("batch_id").alias("last")).first()["last"]
-    if last is None:
+def current_top(spark: SparkSession, store: BatchStore, run: str | None = None) -> DataFrame:
+    """The most recent committed top list, read by its path; with ``run``, only that query's."""
+    last = store.last_commit(spark)
+    if last is None or run not in (None, last.run):
         return spark.createDataFrame([], TOP_LIST)
-    return (store.read(spark).filter(F.col("batch_id") == F.lit(last))
-            .select(*TOP_LIST.fieldNames()).orderBy("rank"))
+    return store.read(spark, [last]).orderBy("rank")
 
 
 def refresh_top(spark: SparkSession, changed: DataFrame, store: BatchStore, batch_id: int,
                 size: int = CLOUD_SIZE, cap: int = DEFAULT_KEYWORD_CAP) -> None:
-    """Merge a batch's changed totals into the last list and commit the new one."""
+    """Merge a batch's changed totals into the last list and commit the new one.
+
+    A new counting run starts from zero, so it does not build on an older run's list.
+    """
     fresh = keyword_guard(changed, cap).select("word", "word_count")
-    previous = current_top(spark, store).select("word", "word_count")
+    previous = current_top(spark, store, current_run(spark)).select("word", "word_count")
     merged = (previous.unionByName(fresh).groupBy("word")
               .agg(F.max("word_count").alias("word_count")))
     store.write_batch(spark, batch_id, ranked(merged, size, "word_count"))
