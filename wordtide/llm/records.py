@@ -91,7 +91,7 @@ class TextEncoder:
             self._special = [t["content"] for t in json.load(file)["added_tokens"]]
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 else 4
         self._words = PieceCache(self._encode_word)
-        self._chunks = PieceCache(self._encode_chunk)
+        self._chunks = PieceCache(self._encode_chunk, limit=500_000)
 
     def _encode_word(self, symbols: str) -> bytes:
         return array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
@@ -189,7 +189,8 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     so_far = F.sum("total").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = totals.select("file", F.coalesce(so_far, F.lit(0)).alias("file_start"))
-    return _frames(spark, folder).join(starts, "file").select(
+    # One short row per file, so the ids themselves are not shuffled.
+    return _frames(spark, folder).join(F.broadcast(starts), "file").select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids",
         "file", "offset", "size")
 
