@@ -42,6 +42,16 @@ DOCS_PER_FILE = 20_000
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _MASK = 0xA282EAD8
 _SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+
+
+def has_space_run(text: str) -> bool:
+    """Whether white space stands at an end of the text or next to other white space."""
+    if any(map(text.__contains__, _OTHER_SPACES)):
+        return _SPACE_RUN.search(text) is not None
+    # With spaces and line breaks alone, looking for the four pairs is much faster.
+    return (text[:1] in " \n" or text[-1:] in " \n" or "  " in text or "\n\n" in text
+            or " \n" in text or "\n " in text)
 
 
 def masked_crc(data: bytes) -> int:
@@ -91,7 +101,7 @@ class TextEncoder:
             self._special = [t["content"] for t in json.load(file)["added_tokens"]]
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 else 4
         self._words = PieceCache(self._encode_word)
-        self._chunks = PieceCache(self._encode_chunk, limit=500_000)
+        self._chunks = PieceCache(self._encode_chunk)
 
     def _encode_word(self, symbols: str) -> bytes:
         return array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
@@ -112,7 +122,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if _SPACE_RUN.search(text):              # white space beside a space merges with it
+        if has_space_run(text):                  # white space beside a space merges with it
             return self._encode_whole(text)
         first, *chunks = text.replace("\n", " \n").split(" ")
         return self._encode_whole(first) + b"".join(map(self._chunks.__getitem__, chunks))
