@@ -17,7 +17,8 @@ A bucket of n nodes has n * n / 2 pairs.  Since only the groups matter, each rou
 tests one pair per node, with the head of a bucket it shares with the node.  Later
 rounds take other heads, and only where a bucket still holds several groups.  The
 last round tests every pair of a bucket whose ends are in different groups, so no
-link that would join two groups is left out.
+link that would join two groups is left out.  It does so in blocks inside tasks, and
+only links leave them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ BANDS, ROWS = 32, 4
 BATCH = 16                   # hashes compared before each decision
 MISS = 1e-6                  # chance of dropping a similar pair at one decision
 STAR_ROUNDS = 3
+BLOCK_NODES = 1_000          # texts of a bucket that are compared in one block
+BLOCK_SHINGLES = 2_000_000
 PRUNE_ROUNDS = 2
 HASHES = BANDS * ROWS
 _FACTORS = (b.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
@@ -63,6 +67,9 @@ def least_agreements(batch: int = BATCH, hashes: int = HASHES, miss: float = MIS
     return out
 
 
+_LEAST = least_agreements()
+
+
 def _shingles(block: b.Block) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of a block, text by text, and each text's range in them."""
     block.data = b.LOWER_ASCII[block.data]
@@ -142,20 +149,27 @@ def _detail(wanted: np.ndarray):
     return run
 
 
+def _likely_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The rows whose signatures, compared batch by batch, never look too different."""
+    alive = np.arange(len(left))
+    agree = np.zeros(len(left), np.int64)
+    for n, least in _LEAST.items():
+        part = slice(n - BATCH, n)
+        agree[alive] += (left[alive, part] == right[alive, part]).sum(1)
+        alive = alive[agree[alive] >= least]
+        if not len(alive):
+            break
+    return alive
+
+
 def _likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare signatures batch by batch, dropping pairs as soon as they look too different."""
-    need = least_agreements()
+    """The pairs that may be similar by their signatures."""
     for batch in batches:
         if not batch.num_rows:
             continue
         left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32)
                        .reshape(-1, HASHES) for i in (2, 3))
-        alive = np.arange(len(left))
-        agree = np.zeros(len(left), np.int64)
-        for n, least in need.items():
-            part = slice(n - BATCH, n)
-            agree[alive] += (left[alive, part] == right[alive, part]).sum(1)
-            alive = alive[agree[alive] >= least]
+        alive = _likely_similar(left, right)
         yield pa.RecordBatch.from_arrays([batch.column(i).take(pa.array(alive)) for i in (0, 1)],
                                          names=["a", "b"])
 
@@ -203,23 +217,56 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
             .groupBy(F.col("node").alias("a")).agg(F.max_by("head", F.struct("shared", "head")).alias("b")))
 
 
-def _rest_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket between different groups.
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links that join groups of a block, after comparing all its pairs of different groups.
 
-    The largest group of a bucket meets the others only, never itself.
+    A block holds one part of a bucket, or two parts whose members meet each other.
+    """
+    node, root, part = (block.column(c).to_numpy().copy() for c in ("node", "root", "part"))
+    signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+    size = pc.list_value_length(block.column("shingles")).to_numpy()
+    ends = np.cumsum(size)
+    shingles, code = np.unique(pc.list_flatten(block.column("shingles")).to_numpy(), return_inverse=True)
+    mine = np.zeros(len(shingles), bool)
+    two_parts = block.column("low")[0] != block.column("high")[0]
+    links = []
+    for x in range(len(node)):
+        rest = np.arange(x + 1, len(node))
+        rest = rest[(root[rest] != root[x]) & (not two_parts or part[rest] != part[x])]
+        rest = rest[_likely_similar(np.broadcast_to(signatures[x], (len(rest), HASHES)), signatures[rest])]
+        if not len(rest):
+            continue
+        own = code[ends[x] - size[x]:ends[x]]
+        mine[own] = True
+        first = np.cumsum(size[rest]) - size[rest]
+        place = np.arange(size[rest].sum()) + np.repeat(ends[rest] - size[rest] - first, size[rest])
+        shared = np.add.reduceat(mine[code[place]], first, dtype=np.int64)
+        mine[own] = False
+        linked = rest[100 * shared >= SIMILARITY_PERCENT * (size[x] + size[rest] - shared)]
+        joined, at = np.unique(root[linked], return_index=True)
+        links += [(node[x], node[y]) for y in linked[at]]
+        root[np.isin(root, joined)] = root[x]
+    a, other = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": other})
+
+
+def _rest_links(members: DataFrame, details: DataFrame) -> DataFrame:
+    """The links between different groups of a bucket, from all pairs of its members.
+
+    Pairs are compared inside tasks, so that only links leave them.  A large bucket
+    is cut into parts, and each two parts meet in a task of their own.
     """
-    groups = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-    largest = (groups.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
-                                          F.count("*").alias("groups"))
-               .where("groups > 1").select("band", "largest"))
-    mixed = members.join(largest, "band")
-    others = mixed.where("root <> largest").select(
-        "band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    return (mixed.join(others, "band")
-            .where((F.col("root") != F.col("other_root"))
-                   & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("other"))))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .distinct())
+    sizes = details.select("node", F.size("shingles").alias("size"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES))
+    mixed = (members.join(sizes, "node").groupBy("band")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high"), parts.alias("parts"))
+             .where("low < high").select("band", "parts"))
+    dealt = (members.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("band", "node", "root", "part", F.least("part", "other").alias("low"),
+                     F.greatest("part", "other").alias("high")))
+    return (dealt.join(details, "node").groupBy("band", "low", "high")
+            .applyInArrow(_joining_links, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,8 +301,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = None
     grouped = members.withColumn("root", F.col("node"))
     for turn in range(STAR_ROUNDS + 1):
-        pairs = _star_pairs(grouped, turn) if turn < STAR_ROUNDS else _rest_pairs(grouped)
-        found = store(_links(pairs, details), "similar")
+        found = store(_links(_star_pairs(grouped, turn), details) if turn < STAR_ROUNDS
+                      else _rest_links(grouped, details), "similar")
         if links is not None and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
