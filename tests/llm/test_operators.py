@@ -80,7 +80,10 @@ def test_damaged_record_is_noticed():
         records.read_frame(bytes(data), 0)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize(("star_rounds", "block_nodes"), [(3, 1000), (0, 3)])
+def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, star_rounds, block_nodes):
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", star_rounds)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block_nodes)   # several parts a bucket
     sets = {}
     for doc_id, text, *_ in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -201,12 +204,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held]) > 0.95
 
 
-def test_language_model_rejects_unlike_texts(spark):
+@pytest.mark.parametrize("slots", [48_000_000, 1_500])
+def test_language_model_rejects_unlike_texts(spark, monkeypatch, slots):
+    monkeypatch.setattr(language_model, "TABLE_SLOTS", slots)       # one shard, or several
     pick = random.Random(2)
     good = lambda: " ".join(pick.choice(["the", "sea", "was", "calm", "and", "grey"]) for _ in range(40))
     data = [(i, good() if i % 10 else "%".join(good().upper()), "en") for i in range(1, 300)]
-    table = spark.createDataFrame(data + [(None, None, None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*data, data[0], (None, None, None)],
+                                  "doc_id long, text string, lang string")
     got = language_model.quality(table, table.where("doc_id % 10 > 4")).collect()
+    assert len(got) == len(data) + 2
     assert {r.doc_id for r in got if not r.kept} == {None, *range(10, 300, 10)}
 
 

@@ -6,9 +6,11 @@ from all trusted text.  Each task counts the n-grams of its texts, Spark sums th
 by n-gram, and joins of the summed counts (an n-gram with its context, and with
 its shorter suffix) give the probabilities, order by order.
 
-To score, a task needs the probabilities at hand.  They are laid out in tables
-of ``SLOTS`` entries per order, which every worker gets.  Their size does not
-depend on the corpus; n-grams that share a slot share the larger probability.
+To score, a task needs the probabilities at hand.  They are laid out in a table with
+``SPARE`` slots per n-gram, so it grows with the trusted text; n-grams that share a
+slot share the larger probability.  A table of more than ``TABLE_SLOTS`` is cut into
+shards by the two bytes before the predicted one.  Each shard is joined with all
+texts in a pass of its own, and a document's sums are added up.
 
 A document's perplexity is compared with that of the trusted documents in its
 language: it is rejected above a high quantile, with some slack.
@@ -17,6 +19,7 @@ language: it is rejected above a high quantile, with some slack.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 from wordtide.llm import blocks as b
 
 ORDER = 5
-SLOTS = 1_048_573            # a prime, so that the remainder spreads n-grams
+SPARE = 4                    # slots per n-gram
+TABLE_SLOTS = 48_000_000     # that a worker holds at once, 4 bytes each
 QUANTILE = 0.99
 SLACK = 1.15                 # times the quantile
 MIN_BYTES = 60               # shorter texts say too little to be judged
@@ -65,11 +69,12 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "n": total[first:first + 100_000]})
 
 
-def probabilities(texts: DataFrame) -> DataFrame:
-    """The smoothed model of all ``text``: ``part``, ``n``, ``slot``, ``value``.
+def probabilities(texts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The smoothed model of all ``text``, and its number of n-grams of each length from 0.
 
-    ``part`` is "p" for the probability of an n-gram's last byte, and "g" for the
-    weight that a context of n - 1 bytes leaves to the next shorter one.
+    The model has ``part``, ``n``, ``gram`` and ``value``.  ``part`` is "p" for the
+    probability of an n-gram's last byte, and "g" for the weight that a context of
+    n - 1 bytes leaves to the next shorter one.
     """
     counts = b.store(texts.select("text").mapInArrow(_count, "gram long, n long")
                      .groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
@@ -77,7 +82,7 @@ def probabilities(texts: DataFrame) -> DataFrame:
     for order in range(ORDER - 1, 0, -1):     # shorter ones count the distinct bytes before them
         by_order[order] = by_order[order + 1].groupBy(
             F.expr(f"gram & {(1 << 8 * order) - 1}L").alias("gram")).agg(F.count("*").alias("n"))
-    shorter, tables = None, []
+    shorter, tables, sizes = None, [], [1]
     for order in range(1, ORDER + 1):
         grams = by_order[order]
         often = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
@@ -97,56 +102,106 @@ def probabilities(texts: DataFrame) -> DataFrame:
             below = F.col("below")
         p = (F.col("n") - discount + F.col("cut") * below) / F.col("total")
         shorter = b.store(joined.select("gram", p.alias("p")), "probabilities")
-        slot = lambda column: F.pmod(column, F.lit(SLOTS)).alias("slot")
-        tables += [shorter.select(F.lit("p").alias("part"), F.lit(order).alias("n"), slot("gram"),
+        sizes.append(shorter.count())
+        tables += [shorter.select(F.lit("p").alias("part"), F.lit(order).alias("n"), "gram",
                                   F.col("p").alias("value")),
-                   totals.select(F.lit("g").alias("part"), F.lit(order).alias("n"), slot("context"),
+                   totals.select(F.lit("g").alias("part"), F.lit(order).alias("n"),
+                                 F.col("context").alias("gram"),
                                  (F.col("cut") / F.col("total")).alias("value"))]
     model = tables[0]
     for table in tables[1:]:
         model = model.union(table)
-    return model.groupBy("part", "n", "slot").agg(F.max("value").cast("float").alias("value"))
-
-
-def _perplexity(block: b.Block, p: np.ndarray, g: np.ndarray) -> np.ndarray:
+    return model, sizes
+
+
+def _prime_from(n: int) -> int:
+    """The first prime from n on: remainders by a prime spread n-grams evenly."""
+    n = max(n, 2)
+    while any(n % d == 0 for d in range(2, isqrt(n) + 1)):
+        n += 1
+    return n
+
+
+def _layout(sizes: list[int], shards: int) -> tuple[dict[tuple[str, int], tuple[int, int]], int]:
+    """First slot and number of slots of each part and order in a shard's table, and their sum."""
+    places, total = {}, 0
+    for n in range(1, ORDER + 1):
+        for part, grams in (("p", sizes[n]), ("g", sizes[n - 1])):
+            slots = _prime_from(SPARE * grams // (shards if n > 2 else 1))
+            places[part, n] = total, slots
+            total += slots
+    return places, total
+
+
+def _shard_table(model: DataFrame, sizes: list[int], shard: int, shards: int) -> np.ndarray:
+    """The values of a shard; n-grams of one or two bytes are in every shard."""
+    places, total = _layout(sizes, shards)
+    before = F.when(F.col("part") == "p", F.shiftright("gram", 8)).otherwise(F.col("gram"))
+    own = (F.col("n") <= 2) | (before.bitwiseAND(0xFFFF) % shards == shard)
+    slot = F.coalesce(*(F.when((F.col("part") == part) & (F.col("n") == n), first + F.col("gram") % slots)
+                        for (part, n), (first, slots) in places.items()))
+    rows = (model.where(own).groupBy(slot.alias("slot"))
+            .agg(F.max("value").cast("float").alias("value")).toPandas())       # TABLE_SLOTS at most
+    table = np.zeros(total, np.float32)
+    table[rows["slot"].to_numpy(np.int64)] = rows["value"].to_numpy()
+    return table
+
+
+def _bits(block: b.Block, table: np.ndarray, places: dict, shard: int, shards: int) -> np.ndarray:
+    """The bits it takes to predict each text's bytes, as far as they belong to the shard."""
     grams, _ = _grams(block, ORDER)
-    chance = np.full(len(grams), np.nan, np.float32)
-    weight = np.ones(len(grams), np.float32)
     left = np.arange(len(grams))               # bytes whose n-gram is not known yet
+    if shards > 1:
+        left = left[(grams >> 8 & 0xFFFF) % shards == shard]
+    chance = np.ones(len(grams), np.float32)
+    weight = np.ones(len(grams), np.float32)
     for order in range(ORDER, 0, -1):
         gram = grams[left] & (1 << 8 * order) - 1
-        found = p[order - 1][gram % SLOTS]
+        first, slots = places["p", order]
+        found = table[first + gram % slots]
         known = found > 0
         chance[left[known]] = weight[left[known]] * found[known]
         left, gram = left[~known], gram[~known]
         if not len(left):
             break
-        leave = g[order - 1][(gram >> 8) % SLOTS]
+        first, slots = places["g", order]
+        leave = table[first + (gram >> 8) % slots]
         weight[left] *= np.where(leave > 0, leave, 1)
     chance[left] = weight[left] / 256
     bits = np.concatenate([[0], np.cumsum(-np.log2(np.maximum(chance, 1e-12)), dtype=np.float64)])
-    return 2 ** ((bits[block.at[1:]] - bits[block.at[:-1]]) / np.maximum(np.diff(block.at), 1))
+    return bits[block.at[1:]] - bits[block.at[:-1]]
 
 
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFrame:
     """Per document ``doc_id``, ``lang``, ``size`` in bytes and ``perplexity`` per byte."""
-    p, g = np.zeros((2, ORDER, SLOTS), np.float32)
-    rows = model.toPandas()                    # 2 * ORDER * SLOTS rows at most
-    for part, table in (("p", p), ("g", g)):
-        own = rows[rows["part"] == part]
-        table[own["n"].to_numpy() - 1, own["slot"].to_numpy()] = own["value"].to_numpy()
-    tables = docs.sparkSession.sparkContext.broadcast((p, g))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in b.blocks(batch.column(2)):
-                part = batch.slice(block.first, block.size)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(0), "lang": part.column(1),
-                    "size": np.diff(block.at), "perplexity": _perplexity(block, *tables.value)})
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        score, "doc_id long, lang string, size long, perplexity double")
+    shards = ceil(_layout(sizes, 1)[1] / TABLE_SLOTS)
+    places, _ = _layout(sizes, shards)
+
+    def score_with(table, shard: int):
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in b.blocks(batch.column(3)):
+                    part = batch.slice(block.first, block.size)
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": part.column(0), "lang": part.column(1), "code": part.column(2),
+                        "size": np.diff(block.at),
+                        "bits": _bits(block, table.value, places, shard, shards)})
+        return score
+
+    sums = None
+    for shard in range(shards):
+        table = docs.sparkSession.sparkContext.broadcast(_shard_table(model, sizes, shard, shards))
+        own = b.store(docs.select("doc_id", "lang", F.xxhash64("text").alias("code"), "text").mapInArrow(
+            score_with(table, shard), "doc_id long, lang string, code long, size long, bits double"), "bits")
+        table.unpersist()
+        sums = own if sums is None else sums.union(own)
+    if shards > 1:       # equal rows have equal sums, and each gets its own row back
+        times = F.count("*") / shards
+        sums = (sums.groupBy("doc_id", "lang", "code", "size")
+                .agg((F.sum("bits") / times).alias("bits"), times.cast("int").alias("times"))
+                .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))))
+    return sums.select("doc_id", "lang", "size",
+                       F.pow(F.lit(2.0), F.col("bits") / F.greatest("size", F.lit(1))).alias("perplexity"))
 
 
 def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
@@ -165,8 +220,7 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
     likely = F.arrow_udf(lambda ids: pa.array(
         b.maybe_in(bits, ids.fill_null(0).to_numpy(zero_copy_only=False))), "boolean")
     texts = docs.where("text <> ''").select("doc_id", "text").where(likely("doc_id"))
-    model = probabilities(texts.join(trusted, "doc_id"))
-    scored = b.store(perplexities(docs, model), "perplexities")
+    scored = perplexities(docs, *probabilities(texts.join(trusted, "doc_id")))
     limits = (scored.where(F.col("size") >= MIN_BYTES).join(trusted, "doc_id").cube("lang")
               .agg((F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack)
                    .alias("limit"), F.grouping("lang").alias("overall")))
