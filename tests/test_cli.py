@@ -18,7 +18,7 @@ def test_query_writes_parquet(spark, sf001, tmp_path):
     assert spark.read.parquet(out).columns == ["word", "metric"]
 
 
-def test_count_and_bridge_commands_drain_a_topic(spark, tmp_path):
+def test_count_and_bridge_commands_drain_a_topic(spark, tmp_path, capsys):
     from wordtide.sources.store import IndexStore
     from wordtide.sources.topics import FileTopic
 
@@ -31,3 +31,6 @@ def test_count_and_bridge_commands_drain_a_topic(spark, tmp_path):
     main(["bridge", "--changelog", changelog, "--index", str(tmp_path / "idx"),
           "--quarantine", str(tmp_path / "q"), "--checkpoint", str(tmp_path / "ckb")])
     assert dict(IndexStore(str(tmp_path / "idx")).read(spark).collect()) == {"oi": 2, "mundo": 1}
+    main(["cloud", str(tmp_path / "idx"), str(tmp_path / "idx"), "--metric", "sum"])
+    rows = [line.strip("|").split("|")[:2] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [[cell.strip() for cell in row] for row in rows[1:]] == [["oi", "4"], ["mundo", "2"]]

@@ -8,6 +8,7 @@
         --quarantine /idx/quarantine --checkpoint /ck/bridge --compact-every 100
     python -m wordtide ingest --events /landing/chat_events --bots /tables/bots.parquet \\
         --topic /topics/msg-in --checkpoint /ck/ingest
+    python -m wordtide cloud /idx/words /idx/words-2024 --metric max --size 50
 
 Streaming jobs drain what is there and stop unless ``--every`` gives a
 processing-time trigger, in which case they run until stopped.
@@ -17,7 +18,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from functools import reduce
 
+from pyspark.sql import DataFrame
+
+from wordtide.operators.cloud import CLOUD_SIZE, METRICS, tag_cloud, terms
 from wordtide.plans import changelog, chat, index, streams, topic
 from wordtide.session import build_session
 
@@ -72,6 +77,11 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--every")
 
+    k = sub.add_parser("cloud", help="print the tag cloud of one or more stored word indices")
+    k.add_argument("index", nargs="+")
+    k.add_argument("--metric", choices=METRICS, default="max")
+    k.add_argument("--size", type=int, default=CLOUD_SIZE)
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
 
@@ -90,6 +100,11 @@ def main(argv: list[str] | None = None) -> None:
     from wordtide.streaming.counting import start_counting
     from wordtide.streaming.ingest import start_ingest
 
+    if args.command == "cloud":
+        docs = reduce(DataFrame.unionByName, (IndexStore(path).read(spark) for path in args.index))
+        tag_cloud(terms(docs, args.metric), args.size).show(args.size, truncate=False)
+        return
+
     if args.command == "count":
         source = FileTopic(args.input, "msg-in").stream(spark, args.start, args.checkpoint)
         query = start_counting(spark, source, FileTopic(args.changelog, "msg-out"),
