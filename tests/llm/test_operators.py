@@ -140,8 +140,8 @@ def test_full_sources_pass_their_share_on(spark):
     assert got == pytest.approx({"a": 30.0, "b": 170 * 2 / 3, None: 170 / 3})
 
 
-def test_repeated_spans_match_brute_force(docs, rows):
-    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
+def check_repeats_removed(docs, texts):
+    texts = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(t[j:j + 200] for _, t in texts for j in range(len(t) - 199))
     got = {r.doc_id: r for r in repeated_spans.remove_repeats(docs).collect()}
     assert any(r.n_removed for r in got.values())
@@ -154,6 +154,30 @@ def test_repeated_spans_match_brute_force(docs, rows):
         assert (got[doc_id].n_removed, bytes(got[doc_id].kept)) == (sum(gone), kept)
 
 
+def test_repeated_spans_match_brute_force(docs, rows):
+    check_repeats_removed(docs, [row[:2] for row in rows])
+
+
+def test_no_task_holds_all_that_surrounds_a_common_footer(spark, monkeypatch):
+    buckets = repeated_spans._buckets
+
+    def small_buckets(length):
+        def checked(batches):
+            for batch in batches:
+                sizes = np.unique(batch.column(0).to_numpy(), return_counts=True)[1]
+                assert sizes.max(initial=0) <= 1000
+                yield batch
+        work = buckets(length)
+        return lambda batches: work(checked(batches))
+
+    monkeypatch.setattr(repeated_spans, "_buckets", small_buckets)
+    pick = random.Random(3)
+    text = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    footer = text(230)
+    texts = [(i, text(150) + footer + text(150)) for i in range(1500)]
+    check_repeats_removed(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(0)
     points = random_.normal(size=(400, 8)).round(1)

@@ -18,10 +18,13 @@ sampled.  The steps:
    settled by rank alone.
 3. What is left are the edges of repeated passages.  Their stretches, a few
    hundred bytes each and each distinct one once, are gathered in one bucket per
-   anchor, and the strings of a bucket are sorted to find the equal ones.
+   anchor, and the hashes of a bucket's strings are sorted to find the equal ones.
+4. An anchor with more than ``CROWD`` runs, as in a footer that many texts share,
+   gets no bucket.  The strings around it are counted by their own hashes, and the
+   repeated ones are joined back, so no task has to hold all that surrounds it.
 
 Hashes have 64 bits.  Counts are summed before each shuffle, and joins on a
-frequent anchor can be split by Spark.
+frequent anchor or string can be split by Spark.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from wordtide.llm import blocks as b
 
 LENGTH = 200                 # bytes; shorter repeats stay
 ANCHOR = 40                  # bytes
+CROWD = 1000                 # runs of one anchor whose stretches a task may hold at once
 _LOW = np.uint64(0xFFFFFFFF)
 RUN = "anchor long, stretch long, row_key long, first int, n int"
 
@@ -98,16 +102,28 @@ def _slices(length: int):
                 rows = []
                 for key, text, wanted in zip(*map(pa.Array.to_pylist, part.columns)):
                     text = text.encode()
-                    rows += [(w["anchor"], key, w["first"], w["single"],
+                    rows += [(w["anchor"], key, w["first"], w["single"], w["crowded"],
                               text[w["first"]:w["first"] + w["n"] + length - 1]) for w in wanted]
-                columns = list(zip(*rows)) or [[]] * 5
+                columns = list(zip(*rows)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (
-                        pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))],
-                    names=["anchor", "row_key", "first", "single", "bytes"])
+                        pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.binary()))],
+                    names=["anchor", "row_key", "first", "single", "crowded", "bytes"])
     return run
 
 
+def _hashed(stretches: pa.Array, length: int,
+            limit: int = b.BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretch, offset in it and hash of each string, a block at a time."""
+    for block in b.blocks(stretches, limit):
+        start = np.arange(max(0, len(block.data) - length + 1))
+        row = np.searchsorted(block.at, start, "right") - 1
+        fits = start + length <= block.at[1:][row] if len(start) else np.zeros(0, bool)
+        start, row = start[fits], row[fits]
+        yield (row + block.first, start - block.at[row],
+               b.byte_hashes(block.data).of(start, start + length))
+
+
 def _equal_strings(slices: pa.Table, length: int) -> pa.RecordBatch:
     """Spans of the strings that occur in two or more of the given stretches."""
     out: list[np.ndarray] = []
@@ -115,13 +131,9 @@ def _equal_strings(slices: pa.Table, length: int) -> pa.RecordBatch:
     first = slices.column("first").to_numpy()
     keys = slices.column("row_key").to_numpy()
     found, where = [], []
-    for block in b.blocks(slices.column("bytes").combine_chunks()):
-        start = np.arange(max(0, len(block.data) - length + 1))
-        row = np.searchsorted(block.at, start, "right") - 1
-        fits = start + length <= block.at[1:][row] if len(start) else np.zeros(0, bool)
-        start, row = start[fits], row[fits]
-        found.append(b.byte_hashes(block.data).of(start, start + length))
-        where.append(np.stack([row + block.first, start - block.at[row]]))
+    for row, offset, hashes in _hashed(slices.column("bytes").combine_chunks(), length):
+        found.append(hashes)
+        where.append(np.stack([row, offset]))
     if found:
         row, offset = np.concatenate(where, axis=1)
         repeated, _ = b.later_copies(np.zeros(len(row), np.int64), np.concatenate(found))
@@ -155,6 +167,43 @@ def _buckets(length: int):
     return run
 
 
+def _strings(length: int):
+    """Hash and place of each string in the given stretches."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, first = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for row, offset, hashes in _hashed(batch.column(2), length, 1 << 18):
+                yield pa.RecordBatch.from_pydict({
+                    "string": hashes.view(np.int64), "row_key": keys[row],
+                    "start": (first[row] + offset).astype(np.int32)})
+    return run
+
+
+def _spans(length: int):
+    """Strings as spans; those that follow one another in a batch become one."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, start = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            new = np.ones(len(key), bool)
+            new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
+            last = np.append(new[1:], True)[:len(key)]
+            yield pa.RecordBatch.from_pydict({
+                "row_key": key[new], "start": start[new],
+                "stop": (start[last] + length).astype(np.int32)})
+    return run
+
+
+def _crowded_spans(slices: DataFrame, length: int) -> DataFrame:
+    """Spans of the strings in two or more of the given stretches, however many share an anchor."""
+    strings = lambda rows: rows.select("row_key", "first", "bytes").mapInArrow(
+        _strings(length), "string long, row_key long, start int")
+    # Stored, so that Spark knows the size: few strings are sent to all tasks instead of shuffled.
+    repeated = b.store(strings(slices).groupBy("string").agg(F.count("*").alias("times"))
+                       .where("times > 1").select("string"), "repeated-strings")
+    return (strings(slices.where("single")).join(repeated, "string").select("row_key", "start")
+            .mapInArrow(_spans(length), "row_key long, start int, stop int"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of repeated text: ``row_key``, ``start``, ``stop`` in bytes; they may overlap.
 
@@ -164,25 +213,29 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = (runs.groupBy("anchor").agg(F.count("*").alias("times"),
                                           F.min("stretch").alias("low"),
                                           F.max("stretch").alias("high"))
-               .where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+               .where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"),
+                                          (F.col("times") > CROWD).alias("crowded")))
     shared = b.store(runs.join(anchors, "anchor"), "repeated-anchors")
     whole = lambda frame: frame.select("row_key", F.col("first").alias("start"), (
         F.col("first") + F.col("n") + F.lit(length - 1)).alias("stop"))
 
     mixed = shared.where("mixed")
-    stretches = mixed.groupBy("anchor", "stretch").agg(
+    stretches = mixed.groupBy("anchor", "stretch", "crowded").agg(
         F.count("*").alias("times"), F.min(F.struct("row_key", "first", "n")).alias("one"))
     repeated = mixed.join(stretches.where("times > 1").select("anchor", "stretch"),
                           ["anchor", "stretch"])
-    wanted = (stretches.select("anchor", "one.*", (F.col("times") == 1).alias("single"))
+    wanted = (stretches.select("anchor", "one.*", (F.col("times") == 1).alias("single"), "crowded")
               .groupBy("row_key").agg(F.collect_list(
-                  F.struct("anchor", "first", "n", "single")).alias("wanted")))
-    slices = (docs.join(wanted, "row_key").select("row_key", "text", "wanted")
-              .mapInArrow(_slices(length),
-                          "anchor long, row_key long, first int, single boolean, bytes binary"))
-    edges = (slices.repartition("anchor").sortWithinPartitions("anchor")
+                  F.struct("anchor", "first", "n", "single", "crowded")).alias("wanted")))
+    slices = b.store(
+        docs.join(wanted, "row_key").select("row_key", "text", "wanted").mapInArrow(
+            _slices(length), "anchor long, row_key long, first int, single boolean, "
+                             "crowded boolean, bytes binary"), "edges")
+    edges = (slices.where("not crowded").drop("crowded")
+             .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_buckets(length), "row_key long, start int, stop int"))
-    return whole(shared.where("not mixed")).union(whole(repeated)).union(edges)
+    return (whole(shared.where("not mixed")).union(whole(repeated)).union(edges)
+            .union(_crowded_spans(slices.where("crowded"), length)))
 
 
 def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
