@@ -228,9 +228,33 @@ def test_toxicity_on_held_out_labels(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held]) > 0.95
 
 
-@pytest.mark.parametrize("slots", [48_000_000, 1_500])
-def test_language_model_rejects_unlike_texts(spark, monkeypatch, slots):
-    monkeypatch.setattr(language_model, "TABLE_SLOTS", slots)       # one shard, or several
+def test_perplexity_takes_each_ngram_for_itself(spark):
+    pick = random.Random(4)
+    text = lambda letters: "".join(pick.choices(letters, k=300))
+    seen = spark.createDataFrame([(text("abcdefgh"),) for _ in range(20)], "text string")
+    model, sizes = language_model.probabilities(seen)
+    value = {(r.part, r.n, r.gram): r.value for r in model.collect()}
+    texts = [text("abcdefghijklmnop") for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in language_model.perplexities(docs, model, sizes).collect()}
+    for i, t in enumerate(texts):
+        bits, data = 0, bytes(4) + t.encode()
+        for end in range(5, len(data) + 1):
+            weight, chance = 1, 1 / 256
+            for n in range(5, 0, -1):
+                gram = int.from_bytes(data[end - n:end], "big")
+                if ("p", n, gram) in value:
+                    chance = value["p", n, gram]
+                    break
+                weight *= value.get(("g", n, gram >> 8), 1)
+            bits -= np.log2(weight * chance)
+        assert got[i] == pytest.approx(2 ** (bits / len(t)), rel=1e-4)
+
+
+@pytest.mark.parametrize("grams", [16_000_000, 375])
+def test_language_model_rejects_unlike_texts(spark, monkeypatch, grams):
+    monkeypatch.setattr(language_model, "TABLE_GRAMS", grams)       # one shard, or several
     pick = random.Random(2)
     good = lambda: " ".join(pick.choice(["the", "sea", "was", "calm", "and", "grey"]) for _ in range(40))
     data = [(i, good() if i % 10 else "%".join(good().upper()), "en") for i in range(1, 300)]

@@ -6,11 +6,11 @@ from all trusted text.  Each task counts the n-grams of its texts, Spark sums th
 by n-gram, and joins of the summed counts (an n-gram with its context, and with
 its shorter suffix) give the probabilities, order by order.
 
-To score, a task needs the probabilities at hand.  They are laid out in a table with
-``SPARE`` slots per n-gram, so it grows with the trusted text; n-grams that share a
-slot share the larger probability.  A table of more than ``TABLE_SLOTS`` is cut into
-shards by the two bytes before the predicted one.  Each shard is joined with all
-texts in a pass of its own, and a document's sums are added up.
+To score, a task needs the probabilities at hand.  They lie beside their sorted
+n-grams, so each is found exactly and an unseen n-gram is known to be unseen.  A
+table of more than ``TABLE_GRAMS`` is cut into shards by the two bytes before the
+predicted one.  Each shard is joined with all texts in a pass of its own, and a
+document's sums are added up.
 
 A document's perplexity is compared with that of the trusted documents in its
 language: it is rejected above a high quantile, with some slack.
@@ -19,7 +19,7 @@ language: it is rejected above a high quantile, with some slack.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil, isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from wordtide.llm import blocks as b
 
 ORDER = 5
-SPARE = 4                    # slots per n-gram
-TABLE_SLOTS = 48_000_000     # that a worker holds at once, 4 bytes each
+TABLE_GRAMS = 16_000_000     # that a worker holds at once on average, 12 bytes each
 QUANTILE = 0.99
 SLACK = 1.15                 # times the quantile
 MIN_BYTES = 60               # shorter texts say too little to be judged
@@ -114,68 +113,67 @@ def probabilities(texts: DataFrame) -> tuple[DataFrame, list[int]]:
     return model, sizes
 
 
-def _prime_from(n: int) -> int:
-    """The first prime from n on: remainders by a prime spread n-grams evenly."""
-    n = max(n, 2)
-    while any(n % d == 0 for d in range(2, isqrt(n) + 1)):
-        n += 1
-    return n
+def _code(part: str, n: int) -> int:
+    """What the keys of one part and order begin with, above the n-gram's own bits."""
+    return (2 * n + (part == "g")) << 8 * ORDER
 
 
-def _layout(sizes: list[int], shards: int) -> tuple[dict[tuple[str, int], tuple[int, int]], int]:
-    """First slot and number of slots of each part and order in a shard's table, and their sum."""
-    places, total = {}, 0
-    for n in range(1, ORDER + 1):
-        for part, grams in (("p", sizes[n]), ("g", sizes[n - 1])):
-            slots = _prime_from(SPARE * grams // (shards if n > 2 else 1))
-            places[part, n] = total, slots
-            total += slots
-    return places, total
-
-
-def _shard_table(model: DataFrame, sizes: list[int], shard: int, shards: int) -> np.ndarray:
-    """The values of a shard; n-grams of one or two bytes are in every shard."""
-    places, total = _layout(sizes, shards)
+def _shard(model: DataFrame, shard: int, shards: int) -> DataFrame:
+    """Keys and values of a shard; n-grams of one or two bytes are in every shard."""
     before = F.when(F.col("part") == "p", F.shiftright("gram", 8)).otherwise(F.col("gram"))
     own = (F.col("n") <= 2) | (before.bitwiseAND(0xFFFF) % shards == shard)
-    slot = F.coalesce(*(F.when((F.col("part") == part) & (F.col("n") == n), first + F.col("gram") % slots)
-                        for (part, n), (first, slots) in places.items()))
-    rows = (model.where(own).groupBy(slot.alias("slot"))
-            .agg(F.max("value").cast("float").alias("value")).toPandas())       # TABLE_SLOTS at most
-    table = np.zeros(total, np.float32)
-    table[rows["slot"].to_numpy(np.int64)] = rows["value"].to_numpy()
-    return table
+    code = F.coalesce(*(F.when((F.col("part") == part) & (F.col("n") == n), F.lit(_code(part, n)))
+                        for part in "pg" for n in range(1, ORDER + 1)))
+    return model.where(own).select((code + F.col("gram")).alias("key"),
+                                   F.col("value").cast("float").alias("value"))
+
+
+def _shard_table(model: DataFrame, shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a shard and their values."""
+    rows = _shard(model, shard, shards).toPandas()
+    keys, values = rows["key"].to_numpy(np.int64), rows["value"].to_numpy(np.float32)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _find(table: tuple[np.ndarray, np.ndarray], part: str, n: int, grams: np.ndarray) -> np.ndarray:
+    """The value of each n-gram, 0 for those that the model does not have."""
+    keys, values = table
+    if not len(keys):
+        return np.zeros(len(grams), np.float32)
+    wanted = grams + _code(part, n)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], np.float32(0))
 
 
-def _bits(block: b.Block, table: np.ndarray, places: dict, shard: int, shards: int) -> np.ndarray:
+def _bits(block: b.Block, table: tuple[np.ndarray, np.ndarray], shard: int, shards: int) -> np.ndarray:
     """The bits it takes to predict each text's bytes, as far as they belong to the shard."""
     grams, _ = _grams(block, ORDER)
-    left = np.arange(len(grams))               # bytes whose n-gram is not known yet
-    if shards > 1:
-        left = left[(grams >> 8 & 0xFFFF) % shards == shard]
-    chance = np.ones(len(grams), np.float32)
-    weight = np.ones(len(grams), np.float32)
+    own = (grams >> 8 & 0xFFFF) % shards == shard
+    distinct, where = np.unique(grams[own], return_inverse=True)
+    left = np.arange(len(distinct))            # n-grams that are not known yet
+    chance = np.ones(len(distinct), np.float32)
+    weight = np.ones(len(distinct), np.float32)
     for order in range(ORDER, 0, -1):
-        gram = grams[left] & (1 << 8 * order) - 1
-        first, slots = places["p", order]
-        found = table[first + gram % slots]
+        gram = distinct[left] & (1 << 8 * order) - 1
+        found = _find(table, "p", order, gram)
         known = found > 0
         chance[left[known]] = weight[left[known]] * found[known]
         left, gram = left[~known], gram[~known]
         if not len(left):
             break
-        first, slots = places["g", order]
-        leave = table[first + (gram >> 8) % slots]
+        leave = _find(table, "g", order, gram >> 8)
         weight[left] *= np.where(leave > 0, leave, 1)
     chance[left] = weight[left] / 256
-    bits = np.concatenate([[0], np.cumsum(-np.log2(np.maximum(chance, 1e-12)), dtype=np.float64)])
+    bits = np.zeros(len(grams) + 1)
+    bits[1:][own] = -np.log2(np.maximum(chance, 1e-12))[where]
+    bits = np.cumsum(bits)
     return bits[block.at[1:]] - bits[block.at[:-1]]
 
 
 def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFrame:
     """Per document ``doc_id``, ``lang``, ``size`` in bytes and ``perplexity`` per byte."""
-    shards = ceil(_layout(sizes, 1)[1] / TABLE_SLOTS)
-    places, _ = _layout(sizes, shards)
+    shards = ceil((sum(sizes[1:]) + sum(sizes[:-1])) / TABLE_GRAMS)
 
     def score_with(table, shard: int):
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,12 +183,12 @@ def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFra
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": part.column(0), "lang": part.column(1), "code": part.column(2),
                         "size": np.diff(block.at),
-                        "bits": _bits(block, table.value, places, shard, shards)})
+                        "bits": _bits(block, table.value, shard, shards)})
         return score
 
     sums = None
     for shard in range(shards):
-        table = docs.sparkSession.sparkContext.broadcast(_shard_table(model, sizes, shard, shards))
+        table = docs.sparkSession.sparkContext.broadcast(_shard_table(model, shard, shards))
         own = b.store(docs.select("doc_id", "lang", F.xxhash64("text").alias("code"), "text").mapInArrow(
             score_with(table, shard), "doc_id long, lang string, code long, size long, bits double"), "bits")
         table.unpersist()
