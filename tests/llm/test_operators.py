@@ -228,6 +228,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held]) > 0.95
 
 
+def test_ngram_tables_stay_off_the_driver(spark, monkeypatch):
+    table = spark.createDataFrame([(1, "calm grey sea " * 9, "en")], "doc_id long, text string, lang string")
+    model, sizes = language_model.probabilities(table)
+    for way in ("toPandas", "toArrow", "collect", "toLocalIterator"):
+        monkeypatch.setattr(type(table), way, lambda *_, **__: pytest.fail("rows sent to the driver"))
+    scored = language_model.perplexities(table, model, sizes)
+    monkeypatch.undo()
+    assert scored.count() == 1
+
+
 def test_perplexity_takes_each_ngram_for_itself(spark):
     pick = random.Random(4)
     text = lambda letters: "".join(pick.choices(letters, k=300))

@@ -9,8 +9,9 @@ its shorter suffix) give the probabilities, order by order.
 To score, a task needs the probabilities at hand.  They lie beside their sorted
 n-grams, so each is found exactly and an unseen n-gram is known to be unseen.  A
 table of more than ``TABLE_GRAMS`` is cut into shards by the two bytes before the
-predicted one.  Each shard is joined with all texts in a pass of its own, and a
-document's sums are added up.
+predicted one.  Spark writes each shard to the shared checkpoint folder, where the
+workers load it, so the driver never holds any of it.  Each shard is joined with all
+texts in a pass of its own, and a document's sums are added up.
 
 A document's perplexity is compared with that of the trusted documents in its
 language: it is rejected above a high quantile, with some slack.
@@ -19,10 +20,13 @@ language: it is rejected above a high quantile, with some slack.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,12 +132,16 @@ def _shard(model: DataFrame, shard: int, shards: int) -> DataFrame:
                                    F.col("value").cast("float").alias("value"))
 
 
-def _shard_table(model: DataFrame, shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a shard and their values."""
-    rows = _shard(model, shard, shards).toPandas()
-    keys, values = rows["key"].to_numpy(np.int64), rows["value"].to_numpy(np.float32)
-    order = np.argsort(keys)
-    return keys[order], values[order]
+@lru_cache(maxsize=1)
+def _load(files: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a shard and their values, kept for the worker's next task."""
+    keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+    for file in files:
+        system, path = fs.FileSystem.from_uri(file)
+        table = pq.read_table(path, filesystem=system)
+        keys.append(table["key"].to_numpy())
+        values.append(table["value"].to_numpy())
+    return np.concatenate(keys), np.concatenate(values)
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], part: str, n: int, grams: np.ndarray) -> np.ndarray:
@@ -175,23 +183,24 @@ def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFra
     """Per document ``doc_id``, ``lang``, ``size`` in bytes and ``perplexity`` per byte."""
     shards = ceil((sum(sizes[1:]) + sum(sizes[:-1])) / TABLE_GRAMS)
 
-    def score_with(table, shard: int):
+    def score_with(files: tuple[str, ...], shard: int):
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = _load(files)
             for batch in batches:
                 for block in b.blocks(batch.column(3)):
                     part = batch.slice(block.first, block.size)
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": part.column(0), "lang": part.column(1), "code": part.column(2),
                         "size": np.diff(block.at),
-                        "bits": _bits(block, table.value, shard, shards)})
+                        "bits": _bits(block, table, shard, shards)})
         return score
 
     sums = None
     for shard in range(shards):
-        table = docs.sparkSession.sparkContext.broadcast(_shard_table(model, shard, shards))
+        # Part files are numbered in the order of their keys.
+        files = tuple(sorted(b.store(_shard(model, shard, shards).orderBy("key"), "shard").inputFiles()))
         own = b.store(docs.select("doc_id", "lang", F.xxhash64("text").alias("code"), "text").mapInArrow(
-            score_with(table, shard), "doc_id long, lang string, code long, size long, bits double"), "bits")
-        table.unpersist()
+            score_with(files, shard), "doc_id long, lang string, code long, size long, bits double"), "bits")
         sums = own if sums is None else sums.union(own)
     if shards > 1:       # equal rows have equal sums, and each gets its own row back
         times = F.count("*") / shards
