@@ -158,6 +158,16 @@ def test_repeated_spans_match_brute_force(docs, rows):
     check_repeats_removed(docs, [row[:2] for row in rows])
 
 
+def test_only_characters_cut_in_two_are_dropped(spark):
+    pick = random.Random(6)
+    passage = "".join(pick.choices("abcdefgh ", k=250))
+    # Made-up damaged text.  "é" and "è" begin with the same byte, "é" and "ũ" end with the same one.
+    texts = ["a\ufffdb", f"x\ufffdy\u0169{passage}\u00e9 one", f"z\u00e9{passage}\u00e8 two", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_spans.without_repeats(docs).collect()}
+    assert got == {0: "a\ufffdb", 1: "x\ufffdy one", 2: "z two", 3: None}
+
+
 def test_no_task_holds_all_that_surrounds_a_common_footer(spark, monkeypatch):
     buckets = repeated_spans._buckets
 

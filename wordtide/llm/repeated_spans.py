@@ -238,8 +238,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .union(_crowded_spans(slices.where("crowded"), length)))
 
 
-def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-    """Each text without the union of its spans."""
+def _without(texts: pa.Array, starts: pa.Array, stops: pa.Array, characters: bool) -> pa.Array:
+    """Each text without the union of its spans, or without all characters that they touch."""
     rows = []
     for text, start, stop in zip(texts, starts, stops):
         data = (text.as_py() or "").encode()
@@ -250,6 +250,9 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         np.add.at(edge, start.values.to_numpy(), 1)
         np.add.at(edge, stop.values.to_numpy(), -1)
         gone = np.cumsum(edge)[:-1] > 0
+        if characters:
+            character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80) - 1
+            gone = np.bincount(character, gone)[character] > 0
         spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         rows.append((len(data), int(gone.sum()), spans, kept))
@@ -259,8 +262,16 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         names=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _with_cut(docs: DataFrame, length: int) -> DataFrame:
-    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+def _cut_bytes(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    return _without(texts, starts, stops, characters=False)
+
+
+def _cut_characters(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    return _without(texts, starts, stops, characters=True)
+
+
+def _with_cut(docs: DataFrame, length: int, how=_cut_bytes) -> DataFrame:
+    cut = F.arrow_udf(how, "n_bytes long, n_removed long, n_spans long, kept binary")
     key = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.select(key.alias("row_key"), "text"), length)
     per_row = spans.groupBy(F.col("row_key").alias("_row_key")).agg(
@@ -284,12 +295,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated text removed, other columns as they were.
 
-    A character cut in two is dropped.  A text that is nothing but repeats becomes
+    A character cut in two is dropped; all others outside the repeats stay.  A text that is nothing but repeats becomes
     empty; ``n_chars``, where there is such a column, follows the new text.
     """
-    text = F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(
-        F.make_valid_utf8(F.col("_cut.kept").cast("string")))
-    text = F.when(F.col("text").isNotNull(), F.regexp_replace(text, "\ufffd", ""))
+    text = F.when(F.col("text").isNotNull(), F.col("_cut.kept").cast("string"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return _with_cut(docs, length).select(
+    return _with_cut(docs, length, _cut_characters).select(
         [new[c].alias(c) if c in new else docs[c] for c in docs.columns])
