@@ -63,7 +63,7 @@ def test_records_hold_every_id_in_order(spark, docs, rows, tmp_path):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         got = found[doc_id]
         assert (got.start, np.frombuffer(got.ids, "<u4").tolist()) == (start, ids)
-        with open(got.file.removeprefix("file:"), "rb") as file:        # seek as a loader does
+        with open(tmp_path / "out" / "data" / got.file, "rb") as file:        # seek as a loader does
             file.seek(got.offset)
             assert records.read_frame(file.read(got.size), 0)[0] == doc_id
         start += len(ids)

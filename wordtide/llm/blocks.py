@@ -10,7 +10,7 @@ in every task and run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -151,6 +151,30 @@ def row_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return total[at[1:]] - total[at[:-1]]
 
 
+_model: dict[tuple, object] = {}
+
+
+def held(make: Callable, *key) -> object:
+    """``make(*key)``, kept for the worker's next task.
+
+    A worker serves many jobs in turn.  It holds one model at a time, whichever
+    operator asked last, so its memory does not add up over the steps of a job.
+    """
+    name = (make.__module__, make.__qualname__, *key)
+    if name not in _model:
+        _model.clear()
+        _model[name] = make(*key)
+    return _model[name]
+
+
+def unused(name: str, frame: DataFrame) -> str:
+    """``name``, or the next longer one that no column of the frame has."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to a new folder under the shared checkpoint folder and read it back.
 

@@ -20,7 +20,6 @@ language: it is rejected above a high quantile, with some slack.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -132,9 +131,8 @@ def _shard(model: DataFrame, shard: int, shards: int) -> DataFrame:
                                    F.col("value").cast("float").alias("value"))
 
 
-@lru_cache(maxsize=1)
-def _load(files: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a shard and their values, kept for the worker's next task."""
+def _load(*files: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a shard and their values."""
     keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
     for file in files:
         system, path = fs.FileSystem.from_uri(file)
@@ -180,12 +178,12 @@ def _bits(block: b.Block, table: tuple[np.ndarray, np.ndarray], shard: int, shar
 
 
 def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFrame:
-    """Per document ``doc_id``, ``lang``, ``size`` in bytes and ``perplexity`` per byte."""
+    """Per document ``doc_id``, ``lang``, ``size`` in bytes, ``text_hash`` and ``perplexity`` per byte."""
     shards = ceil((sum(sizes[1:]) + sum(sizes[:-1])) / TABLE_GRAMS)
 
     def score_with(files: tuple[str, ...], shard: int):
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = _load(files)
+            table = b.held(_load, *files)
             for batch in batches:
                 for block in b.blocks(batch.column(3)):
                     part = batch.slice(block.first, block.size)
@@ -207,7 +205,7 @@ def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFra
         sums = (sums.groupBy("doc_id", "lang", "code", "size")
                 .agg((F.sum("bits") / times).alias("bits"), times.cast("int").alias("times"))
                 .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))))
-    return sums.select("doc_id", "lang", "size",
+    return sums.select("doc_id", "lang", "size", F.col("code").alias("text_hash"),
                        F.pow(F.lit(2.0), F.col("bits") / F.greatest("size", F.lit(1))).alias("perplexity"))
 
 
@@ -218,8 +216,8 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``trusted`` lists the
     ``doc_id`` of documents known to be good.  Other columns are ignored.  Returns
     one row per input row: ``doc_id``, ``lang``, ``perplexity``, ``limit`` (that of
-    its language, or of all trusted documents where the language has none) and
-    ``kept``.  Empty and null texts are rejected, other texts under ``MIN_BYTES``
+    its language, or of all trusted documents where the language has none),
+    ``kept`` and ``text_hash``.  Empty and null texts are rejected, other texts under ``MIN_BYTES``
     are kept; so is everything else when there are no trusted documents.
     """
     trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
@@ -239,11 +237,16 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
             .join(F.broadcast(overall), F.lit(True), "left")
             .select("doc_id", "lang", "perplexity", limit.alias("limit"),
                     ((F.col("size") > 0) & ((F.col("size") < MIN_BYTES) | (F.col("perplexity") <= limit)))
-                    .alias("kept")))
+                    .alias("kept"), "text_hash"))
 
 
 def without_poor_texts(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
-    """The documents that ``quality`` keeps, columns as they were."""
+    """The documents that ``quality`` keeps, columns as they were.
+
+    Each row is judged by its own text, also where rows share an id or have none.
+    """
+    own_id, own_text = b.unused("own_id", docs), b.unused("own_text", docs)
     poor = quality(docs, trusted, **options).where("not kept").select(
-        F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, docs["doc_id"].eqNullSafe(F.col("_poor")), "left_anti")
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_text)).distinct()
+    return docs.join(poor, docs["doc_id"].eqNullSafe(F.col(own_id))
+                     & (F.xxhash64(docs["text"]) == F.col(own_text)), "left_anti")

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.blocks import store
+from wordtide.llm.blocks import store, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -139,11 +139,16 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed documents themselves, with their columns: each as often as ``mixture`` says."""
-    copies = (mixture(docs, **options).groupBy(F.col("doc_id").alias("_id"),
-                                               F.col("text_hash").alias("_text"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(docs["text"]) == F.col("_text")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """The mixed documents themselves, with their columns: each as often as ``mixture`` says.
+
+    Equal rows are each taken that often.  Rows without an id or a text are mixed
+    like all others.
+    """
+    own_id, own_text, times = (unused(name, docs) for name in ("own_id", "own_text", "times"))
+    copies = (mixture(docs, **options).groupBy(F.col("doc_id").alias(own_id),
+                                               F.col("text_hash").alias(own_text))
+              .agg(F.max("copies").alias(times)).where(F.col(times) > 0))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col(own_id))
+                      & (F.xxhash64(docs["text"]) == F.col(own_text)))
+            .withColumn(own_text, F.explode(F.sequence(F.lit(1), F.col(times))))
             .select([docs[c] for c in docs.columns]))

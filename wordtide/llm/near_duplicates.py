@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm import blocks as b
-from wordtide.llm.blocks import store
+from wordtide.llm.blocks import store, unused
 from wordtide.llm.graph import components
 
 SHINGLE = 5                  # words
@@ -336,6 +336,27 @@ def _labelled(sketches: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, columns as they were."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """One row of each group of near-duplicates, columns as they were.
+
+    That is the one with the smallest document id; rows without an id come last.
+    Of rows that are equal in id and text one stays, whatever its other columns
+    hold.  Otherwise rows are judged by their texts alone, so rows that share an id
+    but not a text are documents of their own.  Texts without words are linked with
+    nothing and stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.select(key.alias("doc_id"), "text", F.col("doc_id").alias("id"))
+    groups = near_duplicates(rows).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(key.alias("row"), F.col("doc_id").alias("id")).groupBy("row").agg(
+        F.min("id").alias("id"), F.count("*").alias("times"))
+    members = store(groups.groupBy("row").agg(F.min("component_id").alias("component"))
+                    .join(ids, "row"), "members")
+    first = members.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("row"))
+    chosen = first.select("row").union(members.where("component is null").select("row"))
+    name = unused("row", docs)
+    only = lambda some: some.select(F.col("row").alias(name))
+    repeated = only(members.where("times > 1").join(chosen, "row"))
+    others = only(members.join(chosen, "row", "left_anti").union(members.where("times > 1")))
+    return (docs.join(others, key == F.col(name), "left_anti").unionByName(
+        docs.join(repeated, key == F.col(name)).dropDuplicates([name]).drop(name)))

@@ -20,25 +20,26 @@ size; a loader shuffles the index, not the data, and seeks.
 
 from __future__ import annotations
 
-import json
 import re
 import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtide.llm.blocks import held, store
 from wordtide.llm.pieces import PieceCache, byte_symbols, plain_word
 
 END = b"\n"
 NO_ID = -(1 << 63)           # stands for a null document id
 DOCS_PER_FILE = 20_000
+READ_BYTES = 4 << 20         # of a file that a task holds at once
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _MASK = 0xA282EAD8
 _SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
@@ -97,8 +98,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self._library = Tokenizer.from_file(path)
         self._model = self._library.model
-        with open(path, encoding="utf-8") as file:
-            self._special = [t["content"] for t in json.load(file)["added_tokens"]]
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 else 4
         self._words = PieceCache(self._encode_word)
         self._chunks = PieceCache(self._encode_chunk)
@@ -128,10 +127,9 @@ class TextEncoder:
         return self._encode_whole(first) + b"".join(map(self._chunks.__getitem__, chunks))
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
     """This worker's encoder, with what it has cached."""
-    return TextEncoder(path)
+    return held(TextEncoder, path)
 
 
 def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> None:
@@ -163,27 +161,46 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, end_id: i
     _frames(spark, folder).drop("ids").write.parquet(f"{folder}/index")
 
 
+def _next_frame(file: pa.NativeFile) -> bytes:
+    """The next frame of an open file; empty at its end."""
+    head = file.read(_LENGTH.size + _CHECK.size)
+    if not head:
+        return b""
+    size = head[:_LENGTH.size]
+    if _CHECK.unpack(head[_LENGTH.size:])[0] != masked_crc(size):
+        raise ValueError("damaged length")
+    return head + file.read(_LENGTH.unpack(size)[0] + _CHECK.size + len(END))
+
+
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frames of each file, of which a few megabytes are in memory at a time."""
     for batch in batches:
-        for path, content in zip(batch.column(0), batch.column(1)):
-            data, offset, before = memoryview(content.as_buffer()), 0, 0
-            while offset < len(data):
-                rows, stop = [], offset + (16 << 20)
-                while offset < min(stop, len(data)):
-                    doc_id, ids, after = read_frame(data, offset)
-                    rows.append((doc_id, offset, after - offset, before, len(ids), ids.tobytes()))
-                    before, offset = before + len(ids), after
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_pydict(
-                    {"file": pa.array([path.as_py()] * len(rows), pa.string())}
-                    | {name: pa.array(column, kind) for (name, kind), column in zip(
-                        (("doc_id", pa.int64()), ("offset", pa.int64()), ("size", pa.int64()),
-                         ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())),
-                        columns)})
+        for path in batch.column(0).to_pylist():
+            system, place = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            name, offset, before, done = path.rpartition("/")[2], 0, 0, False
+            with system.open_input_stream(place, buffer_size=1 << 20) as file:
+                while not done:
+                    rows, stop = [], offset + READ_BYTES
+                    while offset < stop and not done:
+                        data = _next_frame(file)
+                        done = not data
+                        if data:
+                            doc_id, ids, _ = read_frame(data, 0)
+                            rows.append((doc_id, offset, len(data), before, len(ids), ids.tobytes()))
+                            before, offset = before + len(ids), offset + len(data)
+                    if not rows:
+                        continue
+                    columns = list(zip(*rows))
+                    yield pa.RecordBatch.from_pydict(
+                        {"file": pa.array([name] * len(rows), pa.string())}
+                        | {field: pa.array(column, kind) for (field, kind), column in zip(
+                            (("doc_id", pa.int64()), ("offset", pa.int64()), ("size", pa.int64()),
+                             ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())),
+                            columns)})
 
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{folder}/data").select("path", "content")
+    files = spark.read.format("binaryFile").load(f"{folder}/data").select("path")
     return files.mapInArrow(_split, "file string, doc_id long, offset long, size long, "
                                     "before long, n_tokens long, ids binary")
 
@@ -193,14 +210,19 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per document: ``doc_id``, ``start`` (token ids of all
     documents before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit
-    integers) and its ``file``, ``offset`` and ``size``.
+    integers) and its ``file``, ``offset`` and ``size``.  Files are named within
+    ``folder``/data, so a copied folder reads the same; a file that the index does
+    not know is an error.
     """
     index = spark.read.parquet(f"{folder}/index")
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     so_far = F.sum("total").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = totals.select("file", F.coalesce(so_far, F.lit(0)).alias("file_start"))
-    # One short row per file, so the ids themselves are not shuffled.
-    return _frames(spark, folder).join(F.broadcast(starts), "file").select(
+    # One short row per file.  They are stored, so that Spark knows their size and
+    # need not shuffle the ids to join them.
+    starts = store(totals.select("file", F.coalesce(so_far, F.lit(0)).alias("file_start")), "starts")
+    missing = F.raise_error(F.concat(F.lit("not in the index: "), F.col("file")))
+    return _frames(spark, folder).join(starts, "file", "left").withColumn(
+        "file_start", F.coalesce("file_start", missing.cast("long"))).select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids",
         "file", "offset", "size")
 

@@ -273,11 +273,13 @@ def _cut_characters(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Ar
 def _with_cut(docs: DataFrame, length: int, how=_cut_bytes) -> DataFrame:
     cut = F.arrow_udf(how, "n_bytes long, n_removed long, n_spans long, kept binary")
     key = F.xxhash64("doc_id", "text")
+    own_key, own_spans = b.unused("row_key", docs), b.unused("spans", docs)
     spans = repeated_spans(docs.select(key.alias("row_key"), "text"), length)
-    per_row = spans.groupBy(F.col("row_key").alias("_row_key")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
-    return (docs.join(per_row, key == F.col("_row_key"), "left")
-            .withColumn("_cut", cut("text", F.col("_spans.start"), F.col("_spans.stop"))))
+    per_row = spans.groupBy(F.col("row_key").alias(own_key)).agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(own_spans))
+    return (docs.join(per_row, key == F.col(own_key), "left")
+            .withColumn(b.unused("cut", docs), cut(
+                "text", F.col(own_spans)["start"], F.col(own_spans)["stop"])))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -289,16 +291,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept`` (the bytes that stay).  A null text counts as empty.
     """
-    return _with_cut(docs.select("doc_id", "text"), length).select("doc_id", "_cut.*")
+    return _with_cut(docs.select("doc_id", "text"), length).select("doc_id", "cut.*")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated text removed, other columns as they were.
 
-    A character cut in two is dropped; all others outside the repeats stay.  A text that is nothing but repeats becomes
-    empty; ``n_chars``, where there is such a column, follows the new text.
+    A character cut in two is dropped; all others outside the repeats stay.  A text
+    that is nothing but repeats becomes empty, so equal rows empty each other; a null
+    text stays null.  ``n_chars``, where there is such a column, follows the new text.
     """
-    text = F.when(F.col("text").isNotNull(), F.col("_cut.kept").cast("string"))
+    cut = b.unused("cut", docs)
+    text = F.when(F.col("text").isNotNull(), F.col(cut)["kept"].cast("string"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return _with_cut(docs, length, _cut_characters).select(
         [new[c].alias(c) if c in new else docs[c] for c in docs.columns])

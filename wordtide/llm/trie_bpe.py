@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wordtide.llm.blocks import held
 from wordtide.llm.pieces import PieceCache, byte_symbols, plain_word
 
 ROWS = 500                   # texts whose new words are encoded together
@@ -204,10 +204,9 @@ class ChunkTokenizer:
         return " ".join(map(self._names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
 def tokenizer(path: str) -> ChunkTokenizer:
     """This worker's tokenizer, with what it has cached."""
-    return ChunkTokenizer(path)
+    return held(ChunkTokenizer, path)
 
 
 def bpe_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
