@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import (language_model, mixture, near_duplicates, records, repeated_spans,
-                          repetition, token_counts, toxicity, trie_bpe, vector_search)
+from wordtide.llm import (filter_audit, language_model, main_text, mixture, near_duplicates, records,
+                          repeated_spans, repetition, token_counts, toxicity, trie_bpe, vector_search)
 from wordtide.session import new_work_dir
 
 
@@ -87,3 +87,13 @@ def language_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like those labelled as good."""
     good = _table(spark, folder, "labels").where("quality = 1")
     return language_model.quality(_table(spark, folder, "documents"), good)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without what its site repeats on every page."""
+    return main_text.main_text(_table(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes, for every order in which they could run."""
+    return filter_audit.filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
