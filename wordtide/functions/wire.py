@@ -25,7 +25,8 @@ REJECT_REASONS = ("null_payload", "bad_utf8", "bad_json", "not_object",
 # Variant types a JSON integer literal can take; fractions become decimals,
 # exponents doubles and integers beyond 64 bits wide decimals.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
+# How JSON writes an integer: no plus sign, no leading zeros.
+JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
 
 
 def changelog_value(word: Column | str, count: Column | str) -> Column:
@@ -66,27 +67,38 @@ def parse_changelog(value: Column | str) -> dict[str, Column]:
     return _classify(v, text, F.try_parse_json(text))
 
 
-def _classify(v: Column, text: Column, parsed: Column) -> dict[str, Column]:
+def _classify(v: Column, text: Column, parsed: Column, quoted_counts: bool = False) -> dict[str, Column]:
     word_v = F.variant_get(parsed, f"$.{WORD_FIELD}", "variant")
     count_v = F.variant_get(parsed, f"$.{COUNT_FIELD}", "variant")
+    is_integer = F.schema_of_variant(count_v).isin(*_INTEGER_TYPES)
+    count = F.try_variant_get(parsed, f"$.{COUNT_FIELD}", "bigint")
+    if quoted_counts:
+        quoted = F.try_variant_get(parsed, f"$.{COUNT_FIELD}", "string")
+        in_quotes = ((F.schema_of_variant(count_v) == "STRING") & quoted.rlike(JSON_INTEGER)
+                     & quoted.try_cast("bigint").isNotNull())
+        count = F.when(in_quotes, quoted.try_cast("bigint")).otherwise(count)
+        is_integer = is_integer | in_quotes
     reason = (F.when(v.isNull(), F.lit("null_payload"))
               .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
               .when(parsed.isNull() | ~single_json_value(text), F.lit("bad_json"))
               .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
               .when(~F.schema_of_variant(word_v).eqNullSafe("STRING"), F.lit("missing_key"))
-              .when(~F.coalesce(F.schema_of_variant(count_v).isin(*_INTEGER_TYPES), F.lit(False)),
-                    F.lit("bad_count")))
+              .when(~F.coalesce(is_integer, F.lit(False)), F.lit("bad_count")))
     accepted = reason.isNull()
     return {
         "reason": reason,
         "word": F.when(accepted, F.variant_get(parsed, f"$.{WORD_FIELD}", "string")),
-        "word_count": F.when(accepted, F.variant_get(parsed, f"$.{COUNT_FIELD}", "bigint")),
+        "word_count": F.when(accepted, count),
     }
 
 
-def parsed_changelog(records: DataFrame, value: str = "value") -> DataFrame:
+def parsed_changelog(records: DataFrame, value: str = "value",
+                     quoted_counts: bool = False) -> DataFrame:
     """``records`` plus ``reason``, ``word`` and ``word_count``, parsing each value once.
 
+    With ``quoted_counts``, a count may also be a JSON string that holds nothing but a
+    JSON integer of 64 bits, as some producers write it.
+
     The text and its parse come out of a generator that yields exactly one
     row per record.  The optimizer cannot move a later filter on the outcome
     beneath a generator's output, so such a filter does not parse every value
@@ -95,7 +107,7 @@ def parsed_changelog(records: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     staged = records.select("*", F.inline(F.array(F.struct(
         text.alias("_text"), F.try_parse_json(text).alias("_parsed")))))
-    cols = _classify(F.col(value), F.col("_text"), F.col("_parsed"))
+    cols = _classify(F.col(value), F.col("_text"), F.col("_parsed"), quoted_counts)
     return staged.select(*[F.col(c) for c in records.columns],
                          cols["reason"].alias("reason"), cols["word"].alias("word"),
                          cols["word_count"].alias("word_count"))

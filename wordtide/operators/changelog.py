@@ -46,9 +46,9 @@ def require_key(df: DataFrame, key: str = "word") -> DataFrame:
     return df.filter(F.col(key).isNotNull())
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, quoted_counts: bool = False) -> DataFrame:
     """Add ``reason`` (null when accepted), ``word`` and ``word_count``."""
-    return parsed_changelog(records)
+    return parsed_changelog(records, quoted_counts=quoted_counts)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

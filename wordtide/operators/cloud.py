@@ -128,6 +128,27 @@ def top_per_group(buckets: DataFrame, group: str, size: int,
             .filter(F.col("rank") <= size))
 
 
+def distinctive_terms(counts: DataFrame, group: str) -> DataFrame:
+    """Words that a group uses more than the rest does, with their log-likelihood ``score``.
+
+    ``counts`` has ``group``, ``word`` and ``word_count``.  With a and b the word's count in
+    the group and elsewhere, and c and d all words there and elsewhere, the score is
+    2 * (a * ln(a / e) + b * ln(b / f)), where e and f are the counts expected if the word
+    were spread evenly.  What lies elsewhere is the total less the group's own, so no group
+    is joined with the others.
+    """
+    per_word = counts.groupBy("word").agg(F.sum("word_count").alias("in_all"))
+    per_group = counts.groupBy(group).agg(F.sum("word_count").alias("own_words"))
+    all_words = per_group.agg(F.sum("own_words").alias("n")).scalar()
+    a, c = F.col("word_count").cast("double"), F.col("own_words").cast("double")
+    b, d = F.col("in_all") - a, all_words - c
+    expected = c * (a + b) / (c + d)
+    elsewhere = d * (a + b) / (c + d)
+    score = 2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / elsewhere)).otherwise(0.0))
+    return (counts.join(per_word, "word").join(per_group, group)
+            .filter(a * d > b * c).select(group, "word", "word_count", score.alias("score")))
+
+
 def tag_cloud_per_group(buckets: DataFrame, group: str, size: int,
                         min_font: float = MIN_FONT, max_font: float = MAX_FONT) -> DataFrame:
     """One cloud per group: its top ``size`` buckets with fonts scaled per group."""

@@ -8,7 +8,7 @@ are published; edits are not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import encode_utf8
@@ -86,6 +86,37 @@ def created_and_last_edit(events: DataFrame) -> DataFrame:
                     F.col("e.content").alias("after")))
 
 
+def with_conversations(msgs: DataFrame, silence_micros: int = 30 * 60 * 1_000_000) -> DataFrame:
+    """Messages with ``started_at``, when their channel's conversation began.
+
+    Messages of a channel belong together until more than ``silence_micros`` pass without
+    one.  A busy channel is never ordered as a whole: its messages are ordered within each
+    UTC hour, and one row per hour carries the last message and the start of the running
+    conversation over to the next.
+    """
+    at = F.unix_micros("created_at")
+    hours = msgs.select("*", at.alias("_at"), F.floor(at / 3_600_000_000).alias("_hour"))
+    times = hours.select("channel_id", "_hour", "_at").distinct()
+    channel = Window.partitionBy("channel_id").orderBy("_hour")
+    inside = Window.partitionBy("channel_id", "_hour").orderBy("_at")
+    gaps = times.withColumn("_before", F.lag("_at").over(inside))
+    edges = gaps.groupBy("channel_id", "_hour").agg(
+        F.min("_at").alias("first"), F.max("_at").alias("last"),
+        F.max(F.when(F.col("_at") - F.col("_before") > silence_micros, F.col("_at"))).alias("break"))
+    joined = edges.withColumn("_apart", F.coalesce(
+        F.col("first") - F.lag("last").over(channel) > silence_micros, F.lit(True)))
+    # The start of the conversation that is running when the hour begins to speak.
+    starts = joined.withColumn("_begun", F.coalesce("break", F.when(F.col("_apart"), F.col("first"))))
+    earlier = channel.rowsBetween(Window.unboundedPreceding, -1)
+    running = starts.select("channel_id", "_hour", F.when(F.col("_apart"), F.col("first")).otherwise(
+        F.last("_begun", ignorenulls=True).over(earlier)).alias("_running"))
+    own = F.max(F.when(F.col("_at") - F.col("_before") > silence_micros, F.col("_at"))).over(inside)
+    begun = (gaps.withColumn("_own", own).join(running, ["channel_id", "_hour"])
+             .select("channel_id", "_hour", "_at",
+                     F.timestamp_micros(F.coalesce("_own", "_running")).alias("started_at")))
+    return hours.join(begun, ["channel_id", "_hour", "_at"]).drop("_hour", "_at")
+
+
 def delay_micros(events: DataFrame) -> DataFrame:
     """Events with ``delay``: microseconds from posting to reception."""
     return events.withColumn(

@@ -17,6 +17,8 @@ INPUT_TOPIC = "msg-in"
 # Words per server (or channel) in the per-group rankings.
 GUILD_TOP = 10
 HOUR_MICROS = 3_600_000_000
+# Words that tell what a conversation was about.
+TOPIC_WORDS = 5
 
 
 def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -186,6 +188,64 @@ def casefolded_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("n_forms")))
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the ten words whose use rose most against the day before.
+
+    Words are counted per day first.  The day before is found by shifting those counts
+    by a day and adding both up, so words are not joined and no task orders a word's days.
+    """
+    events, bots = _events(spark, tables_dir)
+    posted = messages.publishable_messages(events, bots).select(
+        changelog.utc_day("created_at").alias("day"), "content")
+    counts = tokens.tokens(posted, keep=("day",)).groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    both = counts.select("word", F.inline(F.array(
+        F.struct("day", F.col("n").alias("word_count"), zero.alias("previous_count")),
+        F.struct(F.date_add("day", 1).alias("day"), zero.alias("word_count"), F.col("n").alias("previous_count")))))
+    rises = (both.groupBy("day", "word").agg(F.sum("word_count").alias("word_count"),
+                                             F.sum("previous_count").alias("previous_count"))
+             .withColumn("metric", F.col("word_count") - F.col("previous_count")).filter(F.col("metric") > 0))
+    return cloud.top_per_group(rises, "day", GUILD_TOP).select(
+        "day", "rank", "word", "word_count", "previous_count")
+
+
+def distinctive_channel_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, the ten words that set it apart from the rest of the chat.
+
+    A word scores by the log-likelihood ratio of its share in the channel against its
+    share everywhere else.
+    """
+    events, bots = _events(spark, tables_dir)
+    words = tokens.tokens(messages.publishable_messages(events, bots), keep=("channel_id",))
+    counts = words.groupBy("channel_id", "word").agg(F.count(F.lit(1)).alias("word_count"))
+    scored = cloud.distinctive_terms(counts, "channel_id")
+    return cloud.top_per_group(scored, "channel_id", GUILD_TOP, "score").select(
+        "channel_id", "rank", "word", "word_count", "score")
+
+
+def conversation_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's conversations, with the five words that tell best what they were about.
+
+    A conversation ends when its channel is silent for over 30 minutes.  A word scores by
+    its count there, times the log of how rare it is among all conversations.
+    """
+    events, bots = _events(spark, tables_dir)
+    talk = messages.with_conversations(messages.publishable_messages(events, bots))
+    key = ("channel_id", "started_at")
+    sizes = talk.groupBy(*key).agg(F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("n_messages"))
+    counts = tokens.tokens(talk, keep=key).groupBy(*key, "word").agg(F.count(F.lit(1)).alias("word_count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    everything = sizes.agg(F.count(F.lit(1)).alias("n")).scalar()
+    score = F.col("word_count") * F.log(everything / F.col("n"))
+    # Equal scores may differ in their last digits; the places are given to rounded ones.
+    scored = counts.join(spread, "word").select(*key, "word", "word_count", score.alias("score")).withColumn(
+        "metric", F.round("score", 9))
+    order = Window.partitionBy(*key).orderBy(F.col("metric").desc(), F.col("word").asc())
+    best = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= TOPIC_WORDS)
+    return best.join(sizes, list(key)).select(
+        "channel_id", "started_at", "ended_at", "n_messages", "rank", "word", "word_count", "score")
+
+
 def ingest_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many events the ingest publishes, and why it leaves out the others."""
     events, bots = _events(spark, tables_dir)

@@ -6,15 +6,16 @@ replays run from files and is what tests use; Kafka needs the
 ``spark-sql-kafka-0-10`` package on the cluster.
 
 Positions: ``earliest`` replays the whole log; ``latest`` skips what is there
-when the query first starts.  Kafka does this natively.  For a Parquet topic
-the highest offset of each partition is saved in the checkpoint at first
-start and the stream keeps only later records; a restart on the same
-checkpoint reuses the saved floor.
+when the query first starts; a time starts each partition at its first record
+stamped then or later.  Kafka does this natively.  For a Parquet topic the offset
+below which each partition is skipped is saved in the checkpoint at first start;
+a restart on the same checkpoint reuses it.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,18 +28,24 @@ from wordtide.sources.tables import TOPIC_RECORD, stream_parquet
 CREATE_TIME = 0
 
 
-def kafka_source(spark: SparkSession, bootstrap: str, topic: str, start: str = "latest",
+def kafka_source(spark: SparkSession, bootstrap: str, topic: str, start: str | datetime = "latest",
                  min_partitions: int | None = None,
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic as an unbounded table (broker record schema).
 
+    ``start`` is ``earliest``, ``latest`` or a time (UTC if it has no zone); partitions
+    without a record from that time on start at their end.
     ``min_partitions`` splits the offset ranges of a topic with few partitions
     over more tasks; ``max_offsets_per_trigger`` bounds a micro-batch.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
-              .option("subscribe", topic)
-              .option("startingOffsets", start))
+              .option("subscribe", topic))
+    if isinstance(start, datetime):
+        reader = (reader.option("startingTimestamp", str(int(_utc(start).timestamp() * 1000)))
+                  .option("startingOffsetsByTimestampStrategy", "latest"))
+    else:
+        reader = reader.option("startingOffsets", start)
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     if max_offsets_per_trigger:
@@ -46,6 +53,10 @@ def kafka_source(spark: SparkSession, bootstrap: str, topic: str, start: str = "
     return reader.load().withColumnRenamed("timestampType", "timestamp_type")
 
 
+def _utc(time: datetime) -> datetime:
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def kafka_sink_options(bootstrap: str, topic: str) -> dict[str, str]:
     """Writer options that send a ``value`` column to a Kafka topic."""
     return {"kafka.bootstrap.servers": bootstrap, "topic": topic}
@@ -72,10 +83,25 @@ class FileTopic:
         return (spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
                 .parquet(self.path))
 
-    def stream(self, spark: SparkSession, start: str = "earliest",
+    def read_from(self, spark: SparkSession, start: datetime) -> DataFrame:
+        """Every record that a stream starting at this time reads (batch)."""
+        return self._after(self.read(spark), floors_before(self.read(spark), start))
+
+    @staticmethod
+    def _after(records: DataFrame, floors: DataFrame) -> DataFrame:
+        joined = records.join(floors, ["topic", "partition"], "left")
+        return (joined.filter(F.col("floor_offset").isNull()
+                              | (F.col("offset") > F.col("floor_offset")))
+                .select(*TOPIC_RECORD.fieldNames()))
+
+    def stream(self, spark: SparkSession, start: str | datetime = "earliest",
                checkpoint: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-        """Records as a stream, from the ``earliest`` or the ``latest`` position.
+        """Records as a stream, from the ``earliest`` or ``latest`` position or a time.
+
+        A time (UTC if it has no zone) starts each partition at the first offset stamped
+        then or later; what follows counts whatever its timestamp, as timestamps need not
+        follow offsets.  A partition without such an offset starts at its present end.
 
         The folder is created when missing, so a reader may start before the
         first append.
@@ -84,15 +110,12 @@ class FileTopic:
         records = stream_parquet(spark, self.path, TOPIC_RECORD, max_files_per_trigger, nested=True)
         if start == "earliest":
             return records
-        if start != "latest":
-            raise ValueError("start must be 'earliest' or 'latest'")
+        if start != "latest" and not isinstance(start, datetime):
+            raise ValueError("start must be 'earliest', 'latest' or a time")
         if checkpoint is None:
-            raise ValueError("a 'latest' start needs the query's checkpoint")
-        floors = start_floors(spark, self, checkpoint)
-        joined = records.join(floors, ["topic", "partition"], "left")
-        return (joined.filter(F.col("floor_offset").isNull()
-                              | (F.col("offset") > F.col("floor_offset")))
-                .select(*TOPIC_RECORD.fieldNames()))
+            raise ValueError("a start after the beginning needs the query's checkpoint")
+        return self._after(records, start_floors(
+            spark, self, checkpoint, start if isinstance(start, datetime) else None))
 
     # writing -----------------------------------------------------------
     def next_offset(self, spark: SparkSession) -> int:
@@ -158,15 +181,27 @@ class FileTopic:
         return True
 
 
-def start_floors(spark: SparkSession, topic: FileTopic, checkpoint: str) -> DataFrame:
-    """Per (topic, partition) the highest offset present when the query first started.
+def floors_before(records: DataFrame, start: datetime | None = None) -> DataFrame:
+    """``topic``, ``partition`` and ``floor_offset``, the last offset to skip.
+
+    Without a time that is the highest offset; with one, the offset before the first
+    record stamped then or later.
+    """
+    floor = F.max("offset")
+    if start is not None:
+        since = F.timestamp_micros(F.lit(int(_utc(start).timestamp() * 1_000_000)))
+        floor = F.coalesce(F.min(F.when(F.col("timestamp") >= since, F.col("offset"))) - 1, floor)
+    return records.groupBy("topic", "partition").agg(floor.alias("floor_offset"))
+
+
+def start_floors(spark: SparkSession, topic: FileTopic, checkpoint: str,
+                 start: datetime | None = None) -> DataFrame:
+    """The offsets below which a query on this checkpoint skips its topic.
 
     Saved in the checkpoint on the first start and read back afterwards, so a lost
-    checkpoint takes it along.
+    checkpoint takes them along.
     """
     path = f"{checkpoint.rstrip('/')}/start-floor"
     if not exists(spark, f"{path}/_SUCCESS"):
-        (topic.read(spark).groupBy("topic", "partition")
-         .agg(F.max("offset").alias("floor_offset"))
-         .write.mode("errorifexists").parquet(path))
+        floors_before(topic.read(spark), start).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
