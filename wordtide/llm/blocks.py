@@ -167,6 +167,11 @@ def held(make: Callable, *key) -> object:
     return _model[name]
 
 
+def let_go() -> None:
+    """Drop the model that an earlier job left in this worker, before work that needs none."""
+    _model.clear()
+
+
 def unused(name: str, frame: DataFrame) -> str:
     """``name``, or the next longer one that no column of the frame has."""
     taken = {column.lower() for column in frame.columns}

@@ -107,6 +107,7 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    b.let_go()
     for batch in batches:
         for block in b.blocks(batch.column(1)):
             keys, at = _shingles(block)

@@ -81,6 +81,7 @@ def _runs(block: b.Block, length: int) -> dict[str, np.ndarray] | None:
 
 def _cover(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        b.let_go()
         for batch in batches:
             keys = batch.column(0)
             for block in b.blocks(batch.column(1), 1 << 20):

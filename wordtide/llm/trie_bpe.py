@@ -30,6 +30,7 @@ from wordtide.llm.blocks import held
 from wordtide.llm.pieces import PieceCache, byte_symbols, plain_word
 
 ROWS = 500                   # texts whose new words are encoded together
+CACHED = 120_000             # pieces, about 25 MB, and as many that were not asked for lately
 _NEVER = 1 << 40
 
 
@@ -160,8 +161,8 @@ class ChunkTokenizer:
             "(" + "|".join(map(re.escape, self._special)) + ")" if self._special else r"(?!)")
         self._names = dict(model["vocab"].items()) | self._special
         self._names = {i: name for name, i in self._names.items()}
-        self._word_ids = PieceCache(self._encode_word)
-        self._chunk_ids = PieceCache(self._encode_chunk)
+        self._word_ids = PieceCache(self._encode_word, CACHED)
+        self._chunk_ids = PieceCache(self._encode_chunk, CACHED)
 
     def _encode_word(self, word: str) -> bytes:
         return next(_packed(self._encoder.encode([word])))[1]
