@@ -71,3 +71,14 @@ def test_copied_records_read_the_same(spark, texts, tmp_path):
     shutil.copy(next((tmp_path / "a" / "data").glob("part*")), tmp_path / "b" / "data" / "part-unlisted.txt")
     with pytest.raises(Exception, match="not in the index"):
         records.read_sequences(spark, str(tmp_path / "b")).collect()
+
+
+def test_trusted_texts_are_the_same_either_way(spark, texts, monkeypatch):
+    from wordtide.llm import language_model
+    docs = frame(spark, [*enumerate(texts), (None, "a"), (3, texts[3])])
+    trusted = spark.createDataFrame([(i,) for i in range(0, 90, 3)], "doc_id long")
+    found = []
+    for sent in (1_000_000, 0):
+        monkeypatch.setattr(language_model, "SENT_IDS", sent)
+        found.append(sorted(language_model._texts_of(docs, trusted).collect()))
+    assert found[0] == found[1] and len(found[0]) == 15

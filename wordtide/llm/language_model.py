@@ -35,6 +35,7 @@ ORDER = 5
 TABLE_GRAMS = 16_000_000     # that a worker holds at once on average, 12 bytes each
 QUANTILE = 0.99
 SLACK = 1.15                 # times the quantile
+SENT_IDS = 1_000_000         # of trusted documents, about 16 MB
 MIN_BYTES = 60               # shorter texts say too little to be judged
 
 
@@ -50,6 +51,7 @@ def _grams(block: b.Block, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The task's distinct n-grams with their counts, merged as they come."""
+    b.let_go()
     held, total = np.zeros(0, np.int64), np.zeros(0, np.int64)
     parts: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -209,6 +211,21 @@ def perplexities(docs: DataFrame, model: DataFrame, sizes: list[int]) -> DataFra
                        F.pow(F.lit(2.0), F.col("bits") / F.greatest("size", F.lit(1))).alias("perplexity"))
 
 
+def _texts_of(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The texts of the trusted documents.
+
+    Up to ``SENT_IDS`` ids are sent to all tasks, so that no text is shuffled.  Of more,
+    a filter of fixed size goes ahead, and the join is left to Spark.
+    """
+    texts = docs.where("text <> ''").select("doc_id", "text")
+    if trusted.count() <= SENT_IDS:
+        return texts.join(F.broadcast(trusted), "doc_id")
+    bits = b.id_filter(trusted)
+    likely = F.arrow_udf(lambda ids: pa.array(
+        b.maybe_in(bits, ids.fill_null(0).to_numpy(zero_copy_only=False))), "boolean")
+    return texts.where(likely("doc_id")).join(trusted, "doc_id")
+
+
 def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
             slack: float = SLACK) -> DataFrame:
     """Judge each document by a model of the trusted ones.
@@ -220,12 +237,8 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
     ``kept`` and ``text_hash``.  Empty and null texts are rejected, other texts under ``MIN_BYTES``
     are kept; so is everything else when there are no trusted documents.
     """
-    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
-    bits = b.id_filter(trusted)
-    likely = F.arrow_udf(lambda ids: pa.array(
-        b.maybe_in(bits, ids.fill_null(0).to_numpy(zero_copy_only=False))), "boolean")
-    texts = docs.where("text <> ''").select("doc_id", "text").where(likely("doc_id"))
-    scored = perplexities(docs, *probabilities(texts.join(trusted, "doc_id")))
+    trusted = b.store(trusted.select("doc_id").where("doc_id is not null").distinct(), "trusted")
+    scored = perplexities(docs, *probabilities(_texts_of(docs, trusted)))
     limits = (scored.where(F.col("size") >= MIN_BYTES).join(trusted, "doc_id").cube("lang")
               .agg((F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack)
                    .alias("limit"), F.grouping("lang").alias("overall")))
