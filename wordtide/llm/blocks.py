@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordtide.session import new_work_dir
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # White space that separates words: space and the control characters tab to carriage return.
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER_ASCII = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -168,8 +168,9 @@ def held(make: Callable, *key) -> object:
 
 
 def let_go() -> None:
-    """Drop the model that an earlier job left in this worker, before work that needs none."""
+    """Free what an earlier job left in this worker, before work that needs no model."""
     _model.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def unused(name: str, frame: DataFrame) -> str:
