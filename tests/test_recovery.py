@@ -20,6 +20,7 @@ from wordtide.sources.catalog import matching_indices, scan_indices, store_indic
 from wordtide.sources.store import IndexStore
 from wordtide.sources.tables import BOTS, CHAT_EVENTS, TOPIC_RECORD, stream_parquet
 from wordtide.sources.topics import FileTopic
+from wordtide.streaming.archive import archived_offsets, read_archive, start_archive
 from wordtide.streaming.bridge import quarantine_store, replay_quarantine, start_bridge
 from wordtide.streaming.counting import start_counting, start_recounted
 from wordtide.streaming.edits import MessageTable, WordTally, start_edit_aware_index
@@ -237,3 +238,26 @@ def test_start_from_time_on_the_tables(spark, sf001):
             first[r["partition"]] = min(r["offset"], first.get(r["partition"], r["offset"]))
     wanted = brute.word_count(r for r in records if r["offset"] >= first.get(r["partition"], float("inf")))
     assert dict(streams.start_from_time(spark, sf001).collect()) == wanted
+
+
+def test_archive_remembers_intervals_of_offsets(spark, tmp_path):
+    source, archive, ck = str(tmp_path / "in"), str(tmp_path / "archive"), tmp_path / "ck"
+
+    def land(rows):
+        spark.createDataFrame([(None, b"x", "msg-in", p, o, None, 0) for p, o in rows],
+                              TOPIC_RECORD).write.mode("append").parquet(source)
+
+    def run(checkpoint=ck):
+        _drain(start_archive(spark, FileTopic(source, "msg-in").stream(spark), archive, str(checkpoint)))
+        rows = [(r.partition, r.offset) for r in read_archive(spark, archive).collect()]
+        assert len(rows) == len(set(rows))
+        return set(rows), {tuple(r)[1:] for r in archived_offsets(archive).entries(spark).collect()}
+
+    first = {(0, o) for o in range(99_990, 100_020)} | {(1, 5), (1, 7)}
+    land([*first, (0, 100_000)])
+    assert run() == (first, {(0, 99_990, 100_019), (1, 5, 5), (1, 7, 7)})
+    _forget_last_commit(ck)
+    land([(0, 100_001), (0, 100_020), (1, 6), (1, 5), (1, 1)])     # copies, a gap filled, and an early one
+    whole = first | {(0, 100_020), (1, 6), (1, 1)}
+    assert run() == (whole, {(0, 99_990, 100_020), (1, 1, 1), (1, 5, 7)})
+    assert run(tmp_path / "ck2")[0] == whole                      # a new checkpoint reads all again
