@@ -135,13 +135,17 @@ def _shard(model: DataFrame, shard: int, shards: int) -> DataFrame:
 
 def _load(*files: str) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of a shard and their values."""
-    keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+    opened = []
     for file in files:
         system, path = fs.FileSystem.from_uri(file)
-        table = pq.read_table(path, filesystem=system)
-        keys.append(table["key"].to_numpy())
-        values.append(table["value"].to_numpy())
-    return np.concatenate(keys), np.concatenate(values)
+        opened.append(pq.ParquetFile(path, filesystem=system))
+    size = sum(file.metadata.num_rows for file in opened)
+    keys, values, at = np.empty(size, np.int64), np.empty(size, np.float32), 0
+    for file in opened:                  # batch by batch, so the table is never there twice
+        for batch in file.iter_batches():
+            part = slice(at, at + len(batch))
+            keys[part], values[part], at = batch.column("key"), batch.column("value"), part.stop
+    return keys, values
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], part: str, n: int, grams: np.ndarray) -> np.ndarray:
