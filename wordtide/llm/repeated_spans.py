@@ -181,7 +181,7 @@ def _strings(length: int):
 
 
 def _spans(length: int):
-    """Strings as spans; those that follow one another in a batch become one."""
+    """Sorted strings as spans; those that follow one another in a batch become one."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, start = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -202,7 +202,7 @@ def _crowded_spans(slices: DataFrame, length: int) -> DataFrame:
     repeated = b.store(strings(slices).groupBy("string").agg(F.count("*").alias("times"))
                        .where("times > 1").select("string"), "repeated-strings")
     return (strings(slices.where("single")).join(repeated, "string").select("row_key", "start")
-            .mapInArrow(_spans(length), "row_key long, start int, stop int"))
+            .repartition("row_key").sortWithinPartitions("row_key", "start").mapInArrow(_spans(length), "row_key long, start int, stop int"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
