@@ -14,7 +14,9 @@ workers load it, so the driver never holds any of it.  Each shard is joined with
 texts in a pass of its own, and a document's sums are added up.
 
 A document's perplexity is compared with that of the trusted documents in its
-language: it is rejected above a high quantile, with some slack.
+language: it is rejected above a high quantile, with some slack.  A few surprising words
+make a short text look poor, so ``MARGIN_BITS`` are taken off every text first.  That is
+nearly all a short text has to say, and nothing to a long one.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ TABLE_GRAMS = 16_000_000     # that a worker holds at once on average, 12 bytes
 QUANTILE = 0.99
 SLACK = 1.15                 # times the quantile
 SENT_IDS = 1_000_000         # of trusted documents, about 16 MB
-MIN_BYTES = 60               # shorter texts say too little to be judged
+MARGIN_BITS = 80             # that any text may take beyond its limit; a short one can't say enough
 
 
 def _grams(block: b.Block, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -238,13 +240,15 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
     ``doc_id`` of documents known to be good.  Other columns are ignored.  Returns
     one row per input row: ``doc_id``, ``lang``, ``perplexity``, ``limit`` (that of
     its language, or of all trusted documents where the language has none),
-    ``kept`` and ``text_hash``.  Empty and null texts are rejected, other texts under ``MIN_BYTES``
-    are kept; so is everything else when there are no trusted documents.
+    ``kept`` and ``text_hash``.  The limit applies to the perplexity that is left without
+    ``MARGIN_BITS`` of the text's bits.  Empty and null texts are rejected; everything
+    else is kept when there are no trusted documents.
     """
     trusted = b.store(trusted.select("doc_id").where("doc_id is not null").distinct(), "trusted")
     scored = perplexities(docs, *probabilities(_texts_of(docs, trusted)))
-    limits = (scored.where(F.col("size") >= MIN_BYTES).join(trusted, "doc_id").cube("lang")
-              .agg((F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack)
+    judged = F.col("perplexity") / F.pow(F.lit(2.0), F.lit(MARGIN_BITS) / F.greatest("size", F.lit(1)))
+    limits = (scored.where("size > 0").join(trusted, "doc_id").cube("lang")
+              .agg((F.percentile_approx(judged, F.lit(quantile), F.lit(10_000)) * slack)
                    .alias("limit"), F.grouping("lang").alias("overall")))
     # One row per language.
     own = limits.where("overall = 0").select(F.col("lang").alias("l"), F.col("limit").alias("own"))
@@ -253,8 +257,7 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE,
     return (scored.join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("l")), "left")
             .join(F.broadcast(overall), F.lit(True), "left")
             .select("doc_id", "lang", "perplexity", limit.alias("limit"),
-                    ((F.col("size") > 0) & ((F.col("size") < MIN_BYTES) | (F.col("perplexity") <= limit)))
-                    .alias("kept"), "text_hash"))
+                    ((F.col("size") > 0) & (judged <= limit)).alias("kept"), "text_hash"))
 
 
 def without_poor_texts(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
