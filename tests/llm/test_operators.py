@@ -213,7 +213,28 @@ def test_repetition_counts(docs, rows):
         r = got[doc_id]
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (
             len(w), sum(map(len, w)), len(inside), len(lines) - len(set(lines)))
-        assert not (r.kept and r.base_failed)
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+        assert r.base_failed == (len(w) < 10 or 100 * len(inside) > 20 * len(w))
+        share = lambda chars: chars / max(1, sum(map(len, w)))
+        worst = {n: share(sum(len(w[i]) for i in repeated_words(w, n))) for n in repetition.NGRAM_LIMITS}
+        copied = share(sum(len("".join(WORD.findall(x))) for x in lines if lines.count(x) > 1))
+        assert (r.ngram_char_share, r.line_char_share) == pytest.approx((max(worst.values()), copied))
+        assert r.kept == (not r.base_failed and copied <= repetition.LINE_LIMIT
+                          and all(worst[n] <= limit for n, limit in repetition.NGRAM_LIMITS.items()))
+
+
+def repeated_words(w, n):
+    """Places of the words inside n-grams that occur twice or more."""
+    grams = Counter(tuple(w[i:i + n]) for i in range(len(w) - n + 1))
+    return {i + k for i in range(len(w) - n + 1) if grams[tuple(w[i:i + n])] > 1 for k in range(n)}
+
+
+def test_repetition_limits_add_to_the_base_rule(spark):
+    """A phrase of four words, said again and again with other words between, repeats no five words."""
+    phrase = " ".join(f"extraordinarily long winded phrases {i}" for i in range(20))
+    table = spark.createDataFrame([(1, phrase), (2, " ".join(map(str, range(90))))], "doc_id long, text string")
+    got = {r.doc_id: r for r in repetition.repetition(table).collect()}
+    assert [(got[i].base_failed, got[i].kept) for i in (1, 2)] == [(False, False), (False, True)]
 
 
 def test_bpe_equals_the_library(docs, rows):
@@ -285,6 +306,17 @@ def test_language_model_rejects_unlike_texts(spark, monkeypatch, grams):
     assert {r.doc_id for r in got if not r.kept} == {None, *range(10, 300, 10)}
 
 
+def test_language_model_judges_short_texts(spark):
+    """Made-up texts of one to three words: only clear evidence rejects one."""
+    pick = random.Random(2)
+    good = lambda n: " ".join(pick.choice(["the", "sea", "was", "calm", "and", "grey"]) for _ in range(n))
+    data = [(i, good(1 + i % 40), "en") for i in range(300)]
+    odd = [(300, "the sae", "en"), (301, "%Q#Z@~^|{}XJ%Q#Z@~^|{}XJ", "en")]
+    table = spark.createDataFrame(data + odd, "doc_id long, text string, lang string")
+    got = language_model.quality(table, table.where("doc_id < 200")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {301}
+
+
 def test_empty_tables(spark, nothing, tmp_path):
     assert near_duplicates.near_duplicates(nothing).count() == 0
     assert repeated_spans.remove_repeats(nothing).count() == 0

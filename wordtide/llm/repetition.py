@@ -1,8 +1,8 @@
 """Quality rules on repetition: how much of a text is said more than once.
 
 Per text, rolling hashes find the n-grams of several lengths that occur more
-than once, and the lines that copy an earlier line.  What counts is the share of
-the text's characters that they cover, overlaps once: one repeated refrain in a
+than once, and so do those of its lines.  What counts is the share of the text's
+characters that all their copies cover, overlaps once: one repeated refrain in a
 long text is harmless, a page made of it is not.
 
 Everything happens where the text is read; nothing is shuffled.
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 
 from wordtide.llm import blocks as b
 
-# Largest share of a text's characters in n-grams that it said before, by n.
-NGRAM_LIMITS = {5: 0.20, 7: 0.18, 10: 0.16}
-LINE_LIMIT = 0.20            # of a text's characters, in copies of earlier lines
+# Largest share of a text's characters in n-grams that it holds twice or more, by n.
+# Of two or three words, any long text repeats many.
+NGRAM_LIMITS = {4: 0.25, 5: 0.22, 7: 0.22, 10: 0.20}
+LINE_LIMIT = 0.30            # of a text's characters, in lines that it holds twice or more
 MIN_WORDS = 10
 MAX_REPEAT_WORDS_PERCENT = 20
 BASE_NGRAM = 5
@@ -56,11 +57,11 @@ def _measure(block: b.Block) -> dict[str, np.ndarray]:
     failed = np.zeros(block.size, bool)
     for n, limit in NGRAM_LIMITS.items():
         start = index[left >= n]
-        repeated, later = b.later_copies(w.row[start], grams.of(start, start + n))
+        repeated, _ = b.later_copies(w.row[start], grams.of(start, start + n))
+        covered = _covered(start[repeated], n, len(index))
         if n == BASE_NGRAM:
-            out["n_repeat_words"] = b.row_sums(_covered(start[repeated], n, len(index)), w.at)
-        said_before = _covered(start[later], n, len(index))
-        share = b.row_sums(chars * said_before, w.at) / np.maximum(word_chars, 1)
+            out["n_repeat_words"] = b.row_sums(covered, w.at)
+        share = b.row_sums(chars * covered, w.at) / np.maximum(word_chars, 1)
         worst = np.maximum(worst, share)
         failed |= share > limit
 
@@ -77,10 +78,10 @@ def _measure(block: b.Block) -> dict[str, np.ndarray]:
     line_start, line_stop, line_row = line_start[full], line_stop[full], line_row[full]
     line_chars = np.concatenate([[0], np.cumsum(chars)])
     line_chars = line_chars[last_word[full]] - line_chars[first_word[full]]
-    _, copy = b.later_copies(line_row, hashes.of(line_start, line_stop))
+    repeated, copy = b.later_copies(line_row, hashes.of(line_start, line_stop))
     total = lambda x: np.bincount(line_row, x, block.size)[:block.size]
     out["n_dup_lines"] = total(copy).astype(np.int64)
-    line_share = total(copy * line_chars) / np.maximum(word_chars, 1)
+    line_share = total(repeated * line_chars) / np.maximum(word_chars, 1)
     failed |= line_share > LINE_LIMIT
     out["base_failed"] = ((count < MIN_WORDS)
                           | (100 * out["n_repeat_words"] > MAX_REPEAT_WORDS_PERCENT * count))
@@ -108,7 +109,7 @@ def repetition(docs: DataFrame) -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line of the text;
     - ``n_repeat_words``: words inside 5-word windows that the text holds twice or more;
     - ``ngram_char_share``, ``line_char_share``: the share of characters in
-      n-grams that the text held before (the largest over all n), and in copied lines;
+      n-grams that the text holds twice or more (the largest over all n), and in such lines;
     - ``base_failed``: under 10 words, or over 20 % of them repeated;
     - ``kept``: not ``base_failed`` and within every limit above.
 
