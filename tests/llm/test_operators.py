@@ -188,6 +188,28 @@ def test_no_task_holds_all_that_surrounds_a_common_footer(spark, monkeypatch):
     check_repeats_removed(spark.createDataFrame(texts, "doc_id long, text string"), texts)
 
 
+def test_common_footers_are_not_taken_apart_into_single_strings(spark, monkeypatch):
+    made, plain = [], type(spark.range(1)).mapInArrow
+
+    def counted(frame, work, schema, *more):
+        rows = spark.sparkContext.accumulator(0)
+        made.append(rows)
+
+        def run(batches):
+            for batch in work(batches):
+                rows.add(batch.num_rows)
+                yield batch
+        return plain(frame, run, schema, *more)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", counted)
+    pick = random.Random(4)
+    text = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    footer, endings = text(230), [text(90) for _ in range(40)]
+    texts = [(i, text(150) + footer[:230 - i % 7] + pick.choice(endings) + text(60)) for i in range(1500)]
+    check_repeats_removed(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+    assert 0 < max(rows.value for rows in made) <= 40 * len(texts)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(0)
     points = random_.normal(size=(400, 8)).round(1)

@@ -20,8 +20,10 @@ sampled.  The steps:
    hundred bytes each and each distinct one once, are gathered in one bucket per
    anchor, and the hashes of a bucket's strings are sorted to find the equal ones.
 4. An anchor with more than ``CROWD`` runs, as in a footer that many texts share,
-   gets no bucket.  The strings around it are counted by their own hashes, and the
-   repeated ones are joined back, so no task has to hold all that surrounds it.
+   gets no bucket.  Its stretches are cut into a few pieces at fixed distances from
+   the anchor.  Each piece is judged like a run before: by the bytes that all its
+   strings share, and by its whole text.  Only pieces that stay open, those in
+   which a repeated passage ends, are cut again, at last into single strings.
 
 Hashes have 64 bits.  Counts are summed before each shuffle, and joins on a
 frequent anchor or string can be split by Spark.
@@ -30,6 +32,7 @@ frequent anchor or string can be split by Spark.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,10 @@ from wordtide.llm import blocks as b
 LENGTH = 200                 # bytes; shorter repeats stay
 ANCHOR = 40                  # bytes
 CROWD = 1000                 # runs of one anchor whose stretches a task may hold at once
+PARTS = 6                    # pieces that an open stretch is cut into at a time
 _LOW = np.uint64(0xFFFFFFFF)
 RUN = "anchor long, stretch long, row_key long, first int, n int"
+PIECE = "core long, whole long, anchor long, row_key long, first int, single boolean, bytes binary"
 
 
 def _runs(block: b.Block, length: int) -> dict[str, np.ndarray] | None:
@@ -168,41 +173,75 @@ def _buckets(length: int):
     return run
 
 
-def _strings(length: int):
-    """Hash and place of each string in the given stretches."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, first = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for row, offset, hashes in _hashed(batch.column(2), length, 1 << 18):
-                yield pa.RecordBatch.from_pydict({
-                    "string": hashes.view(np.int64), "row_key": keys[row],
-                    "start": (first[row] + offset).astype(np.int32)})
-    return run
+def _cut(block: b.Block, anchors: np.ndarray, width: int, length: int) -> dict[str, np.ndarray]:
+    """Cut stretches into pieces of ``width`` strings, counted from the anchor.
 
-
-def _spans(length: int):
-    """Sorted strings as spans; those that follow one another in a batch become one."""
+    Equal strings lie at equal distances before their anchor, so they fall into
+    pieces of the same number with the same core: the bytes shared by all strings
+    that such a piece can have.
+    """
+    hashes, at = b.byte_hashes(block.data), block.at[:-1]
+    last = np.diff(block.at) - length
+    place = np.arange(len(block.data) - ANCHOR + 1)
+    row = np.searchsorted(block.at, place, "right") - 1
+    # The anchor is the first such place that the last string holds.
+    hit = np.flatnonzero((hashes.of(place, place + ANCHOR).view(np.int64) == anchors[row])
+                         & (place - at[row] >= last[row]))
+    ahead = hit[np.unique(row[hit], return_index=True)[1]] - at
+    nearest, farthest = (ahead - last) // width, ahead // width
+    count = farthest - nearest + 1
+    row = np.repeat(np.arange(block.size), count)
+    number = farthest[row] - np.arange(len(row)) + np.repeat(np.cumsum(count) - count, count)
+    inner = ahead[row] - number * width      # where the piece's nearest string would begin
+    begin, end = np.maximum(inner - width + 1, 0), np.minimum(inner, last[row]) + length
+    at = at[row]
+    return {"row": row, "begin": begin, "end": end,
+            "core": b.mix(hashes.of(at + inner, at + inner - width + 1 + length)
+                          + number.astype(np.uint64)).view(np.int64),
+            "whole": b.mix(hashes.of(at + begin, at + end)
+                           + (ahead[row] - begin).astype(np.uint64)).view(np.int64)}
+
+
+def _pieces(width: int, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, start = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
-            last = np.append(new[1:], True)[:len(key)]
-            yield pa.RecordBatch.from_pydict({
-                "row_key": key[new], "start": start[new],
-                "stop": (start[last] + length).astype(np.int32)})
+            anchors, first = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            for block in b.blocks(batch.column(4), 1 << 18):
+                found = _cut(block, anchors[block.first:block.first + block.size], width, length)
+                row, begin, end = found["row"], found["begin"], found["end"]
+                at, data = block.at[row], block.data.tobytes()
+                source = pa.array(row + block.first)
+                yield pa.RecordBatch.from_pydict({
+                    "core": found["core"], "whole": found["whole"],
+                    "anchor": batch.column(0).take(source), "row_key": batch.column(1).take(source),
+                    "first": (first[row + block.first] + begin).astype(np.int32),
+                    "single": batch.column(3).take(source),
+                    "bytes": pa.array([data[i:j] for i, j in zip(
+                        (at + begin).tolist(), (at + end).tolist())], pa.binary())})
     return run
 
 
 def _crowded_spans(slices: DataFrame, length: int) -> DataFrame:
     """Spans of the strings in two or more of the given stretches, however many share an anchor."""
-    strings = lambda rows: rows.select("row_key", "first", "bytes").mapInArrow(
-        _strings(length), "string long, row_key long, start int")
-    # Stored, so that Spark knows the size: few strings are sent to all tasks instead of shuffled.
-    repeated = b.store(strings(slices).groupBy("string").agg(F.count("*").alias("times"))
-                       .where("times > 1").select("string"), "repeated-strings")
-    return (strings(slices.where("single")).join(repeated, "string").select("row_key", "start")
-            .repartition("row_key").sortWithinPartitions("row_key", "start").mapInArrow(_spans(length), "row_key long, start int, stop int"))
+    spans, width = [], length - ANCHOR + 1
+    slices = slices.select("anchor", "row_key", "first", "single", "bytes")
+    while width > 1:
+        width = -(-width // PARTS)
+        pieces = b.store(slices.mapInArrow(_pieces(width, length), PIECE), "crowded-pieces")
+        alike = pieces.groupBy("core", "whole").agg(
+            F.count("*").alias("times"),
+            F.min(F.struct("row_key", "first", "anchor", "single", "bytes")).alias("one"))
+        repeated = alike.where("times > 1").select("core", "whole")
+        spans.append(pieces.where("single").join(repeated, ["core", "whole"]).select(
+            "row_key", F.col("first").alias("start"),
+            (F.col("first") + F.length("bytes")).alias("stop")))
+        # A core with one whole text is settled: it occurs once, or is repeated as a whole.
+        still_open = (pieces.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                      .where("low != high").select("core"))
+        slices = alike.join(still_open, "core").select(
+            "one.anchor", "one.row_key", "one.first",
+            (F.col("one.single") & (F.col("times") == 1)).alias("single"), "one.bytes")
+    return reduce(DataFrame.union, spans)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
