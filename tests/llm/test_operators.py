@@ -270,6 +270,23 @@ def test_bpe_equals_the_library(docs, rows):
         assert got[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_looks_only_for_the_tokens_it_needs(monkeypatch):
+    from tokenizers import Tokenizer
+    path = tokenizer_path("word_bpe_49k.json")
+    asked, find = [], trie_bpe.TrieEncoder._last_token
+    monkeypatch.setattr(trie_bpe.TrieEncoder, "_last_token",
+                        lambda self, text, stop, *more: asked.append(stop) or find(self, text, stop, *more))
+    pick = random.Random(8)
+    parts = ["ther", "ing", "schen", "ción", "eau", "tion", "and", "lich"]
+    words = ["".join(pick.choices(parts, k=pick.randint(1, 4))) + pick.choice(["", ".", "&&&", "?!", "'s"])
+             for _ in range(3000)] + ["eau" * 200]
+    ids = trie_bpe.ChunkTokenizer(path).encode([" ".join(words)])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(
+        " ".join(words), add_special_tokens=False).ids
+    nodes = {w.rstrip(".&?!")[:i] for w in words for i in range(1, len(w) + 1)}
+    assert len(asked) < 0.7 * len(nodes)
+
+
 def test_toxicity_on_held_out_labels(spark):
     pick = random.Random(1)
     clean = lambda: " ".join(pick.choice(["bread", "river", "stone", "green", "walks"]) for _ in range(30))

@@ -31,15 +31,25 @@ class PieceCache(dict):
         return value
 
     def keep(self, piece: str, value: object) -> None:
+        self._make_room()
+        self[piece] = value
+
+    def _make_room(self) -> None:
         if len(self) >= self._limit:
             self._older = dict(self)
             self.clear()
             self.update(self._known)
-        self[piece] = value
 
-    def unknown(self, pieces: set[str]) -> set[str]:
-        """The pieces that would have to be computed."""
-        return pieces.difference(self).difference(self._older)
+    def renew(self, pieces: set[str]) -> set[str]:
+        """Get ready for a batch of pieces; returns those that have to be computed.
+
+        The caller may add them with ``update``: there is room for one batch over the limit.
+        """
+        self._make_room()
+        absent, older = pieces.difference(self), self._older
+        found = {piece: older[piece] for piece in absent if piece in older}
+        self.update(found)
+        return absent.difference(found)
 
 
 # Byte-level vocabularies write each byte as one printable character: the printable
@@ -56,12 +66,12 @@ def byte_symbols(text: str) -> str:
     return text.encode().decode("latin-1").translate(_SYMBOLS)
 
 
-def plain_word(chunk: str) -> tuple[str, str] | None:
-    """A Latin word and the full stops or commas behind it, or None for any other chunk.
+def plain_word(chunk: str, marks: str = ".,") -> tuple[str, str] | None:
+    """A Latin word and the marks behind it, or None for any other chunk.
 
     Tokenizers split such a chunk right there, so the two parts can be encoded apart.
     """
-    word = chunk.rstrip(".,")
+    word = chunk.rstrip(marks)
     if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
         return word, chunk[len(word):]
     return None

@@ -6,9 +6,9 @@ from the last tokens of shorter prefixes: it is the one token that ends there
 and may stand behind the last token of what precedes it.
 
 The distinct new words of a batch form a trie.  Walking it depth first, which is
-the words' sorted order, each node's last token is found once and serves all
-words below it.  Only the current path is held in memory.  A word's encoding is
-read off backwards along its path.
+the words' sorted order, a node's last token is found once, when a word first
+needs it, and serves all words below it.  Only the current path is held in memory.
+A word's encoding is read off backwards along its path.
 
 Splitting a text into words follows the tokenizer file: its normaliser and
 pre-tokeniser run on each new space-separated chunk.
@@ -31,6 +31,8 @@ from wordtide.llm.pieces import PieceCache, byte_symbols, plain_word
 
 ROWS = 500                   # texts whose new words are encoded together
 CACHED = 120_000             # pieces, about 25 MB, and as many that were not asked for lately
+MARKS = "!#$%&*+,-./:;=?@^_~|"      # a run of these behind a word is one piece
+DEEP = 100                   # longer words find the tokens along their path in order
 _NEVER = 1 << 40
 
 
@@ -102,39 +104,50 @@ class TrieEncoder:
         fits = self._fits[pair] = self._joined_at(*pair) == _NEVER
         return fits
 
-    def _last_token(self, text: str, stop: int, path: list[str], end: str) -> str:
-        """The last token of text[:stop]; path[i] is that of text[:i]."""
+    def _last_token(self, text: str, stop: int, path: list[str | None], end: str = "") -> str:
+        """The last token of text[:stop]; path[i] is that of text[:i], once it was asked for."""
         tokens, fits = self._tokens, self._fits
         reach = self._reach.get(text[max(0, stop - 2):stop] + end, 1)
         for start in range(max(0, stop - reach), stop):
             token = text[start:stop] + end
             if token in tokens:
-                if start == 0:
-                    return token
-                pair = (path[start], token)
-                if fits[pair] if pair in fits else self._follows(pair):
-                    return token
+                if start:
+                    pair = (path[start] or self._last_token(text, start, path), token)
+                    if not (fits[pair] if pair in fits else self._follows(pair)):
+                        continue
+                if not end:
+                    path[stop] = token
+                return token
         raise ValueError(f"no encoding for {text!r}")
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Yield each distinct word with its token ids, in sorted order."""
-        before, path = "", [""]
+        vocab, end = self.vocab, self.end
+        before, path = "", [None]
         for word in sorted(set(words)):
-            shared = 0
-            most = min(len(before), len(word), len(path) - 1)
-            while shared < most and before[shared] == word[shared]:
+            if word + end in self._tokens:
+                yield word, [vocab[word + end]]
+                continue
+            shared, size = 0, len(word)
+            for a, b in zip(before, word):
+                if a != b:
+                    break
                 shared += 1
-            del path[shared + 1:]
-            for stop in range(shared + 1, len(word) + (not self.end)):
-                path.append(self._last_token(word, stop, path, ""))
-            ids, stop = [], len(word)
-            token = self._last_token(word, stop, path, self.end) if self.end else path[stop]
-            while stop > 0:
-                ids.append(self.vocab[token])
-                stop -= len(token) - (len(self.end) if stop == len(word) else 0)
+            path[shared + 1:] = [None] * (size - shared)
+            before = word
+            if size > DEEP:
+                for stop in range(shared + 1, size):
+                    self._last_token(word, stop, path)
+            ids, stop = [], size
+            if size:
+                token = self._last_token(word, size, path, end)
+                ids.append(vocab[token])
+                stop -= len(token) - len(end)
+            while stop:
                 token = path[stop]
+                ids.append(vocab[token])
+                stop -= len(token)
             yield word, ids[::-1]
-            before = word
 
 
 def _packed(encoded: Iterable[tuple[str, list[int]]]) -> Iterator[tuple[str, bytes]]:
@@ -161,7 +174,7 @@ class ChunkTokenizer:
             "(" + "|".join(map(re.escape, self._special)) + ")" if self._special else r"(?!)")
         self._names = dict(model["vocab"].items()) | self._special
         self._names = {i: name for name, i in self._names.items()}
-        self._word_ids = PieceCache(self._encode_word, CACHED)
+        self._word_ids = PieceCache(self._encode_word, CACHED, known=self._special_ids)
         self._chunk_ids = PieceCache(self._encode_chunk, CACHED)
 
     def _encode_word(self, word: str) -> bytes:
@@ -169,7 +182,7 @@ class ChunkTokenizer:
 
     def _words(self, chunk: str) -> list[str]:
         """A chunk's words in the vocabulary's symbols, special tokens as they are."""
-        if (plain := plain_word(chunk)) and "İ" not in chunk:
+        if (plain := plain_word(chunk, MARKS)) and "İ" not in chunk:
             word, tail = byte_symbols(plain[0].lower()), plain[1]
             return [word, tail] if tail else [word]
         out: list[str] = []
@@ -182,22 +195,21 @@ class ChunkTokenizer:
         return out
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(self._special_ids.get(w) or self._word_ids[w] for w in self._words(chunk))
+        return b"".join(map(self._word_ids.__getitem__, self._words(chunk)))
 
     def _learn(self, chunks: Iterable[str]) -> None:
         """Encode new chunks, all their new words in one walk."""
         split = {chunk: self._words(chunk) for chunk in chunks}
-        new = self._word_ids.unknown(set(chain.from_iterable(split.values())))
-        for word, ids in _packed(self._encoder.encode(new.difference(self._special))):
-            self._word_ids.keep(word, ids)
-        for chunk, words in split.items():
-            self._chunk_ids.keep(chunk, b"".join(
-                [self._special_ids.get(w) or self._word_ids[w] for w in words]))
+        new = self._word_ids.renew(set(chain.from_iterable(split.values())))
+        self._word_ids.update(_packed(self._encoder.encode(new)))
+        ids = self._word_ids.__getitem__
+        self._chunk_ids.update({chunk: ids(words[0]) if len(words) == 1 else b"".join(map(ids, words))
+                                for chunk, words in split.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(c for c in self._chunk_ids.unknown(set().union(*chunks)) if len(c) <= 80)
+        self._learn(c for c in self._chunk_ids.renew(set().union(*chunks)) if len(c) <= 80)
         return [b"".join(map(self._chunk_ids.__getitem__, row)) for row in chunks]
 
     def decode(self, ids: bytes) -> str:
