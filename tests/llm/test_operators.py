@@ -72,6 +72,20 @@ def test_records_hold_every_id_in_order(spark, docs, rows, tmp_path):
     assert orders[0] == orders[1] != orders[2]
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow(monkeypatch):
+    codec = records.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    text = "stone stone, stone!! café*** café$$$ stone.\nstone\nstone%%% <|endoftext|> don't stone?-"
+    expected = codec._library.encode(text, add_special_tokens=False).ids
+    words, whole = [], []
+    tokenize, encode_whole = codec._tokenize, codec._encode_whole
+    monkeypatch.setattr(codec, "_tokenize", lambda w: words.append(w) or tokenize(w))
+    monkeypatch.setattr(codec, "_encode_whole", lambda t: whole.append(t) or encode_whole(t))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode([text, "", text])] == [
+        expected, [], expected]
+    assert sum(w.endswith("stone") for w in words) == 2          # behind a space and behind a line break
+    assert sorted(whole) == ["", " <|endoftext|>", " don't"]
+
+
 def test_damaged_record_is_noticed():
     data = bytearray(records.frame(7, np.arange(5, dtype=np.uint32), 2))
     assert records.read_frame(bytes(data), 0)[1].tolist() == [0, 1, 2, 3, 4]

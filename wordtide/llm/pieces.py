@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from codecs import charmap_decode
 from collections.abc import Callable, Mapping
 
+MARKS = "!#$%&*+,-./:;=?@^_~|"      # a run of these behind a word is one piece
+
 
 class PieceCache(dict):
     """Looks a piece up, computing and keeping what is missing.
@@ -27,13 +30,11 @@ class PieceCache(dict):
         if value is None:
             value = self._compute(piece)
         if len(piece) <= self._longest:
-            self.keep(piece, value)
+            if len(self) >= self._limit:
+                self._make_room()
+            self[piece] = value
         return value
 
-    def keep(self, piece: str, value: object) -> None:
-        self._make_room()
-        self[piece] = value
-
     def _make_room(self) -> None:
         if len(self) >= self._limit:
             self._older = dict(self)
@@ -57,16 +58,17 @@ class PieceCache(dict):
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SYMBOLS = {b: b for b in _PRINTABLE}
 _SYMBOLS |= {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SYMBOLS)}
+_SYMBOL_TABLE = "".join(chr(_SYMBOLS[b]) for b in range(256))
 
 
 def byte_symbols(text: str) -> str:
     """The text's UTF-8 bytes in the characters of a byte-level vocabulary."""
     if text.isascii() and text.isalnum():
         return text
-    return text.encode().decode("latin-1").translate(_SYMBOLS)
+    return charmap_decode(text.encode(), "strict", _SYMBOL_TABLE)[0]
 
 
-def plain_word(chunk: str, marks: str = ".,") -> tuple[str, str] | None:
+def plain_word(chunk: str, marks: str = MARKS) -> tuple[str, str] | None:
     """A Latin word and the marks behind it, or None for any other chunk.
 
     Tokenizers split such a chunk right there, so the two parts can be encoded apart.

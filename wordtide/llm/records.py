@@ -34,14 +34,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm.blocks import held, store
-from wordtide.llm.pieces import PieceCache, byte_symbols, plain_word
+from wordtide.llm.pieces import MARKS, PieceCache, byte_symbols, plain_word
 
 END = b"\n"
 NO_ID = -(1 << 63)           # stands for a null document id
 DOCS_PER_FILE = 20_000
+ROWS = 1000                  # texts whose distinct chunks are looked up together
+CACHED = 600_000             # chunks, about 100 MB, and as many that were not asked for lately
 READ_BYTES = 4 << 20         # of a file that a task holds at once
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _MASK = 0xA282EAD8
+_SPACE, _LINE_BREAK = map(byte_symbols, " \n")
 _SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
 _OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
@@ -91,40 +94,58 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file.
 
     Such a tokenizer always splits before a single space or line break between two
-    words, so a text's ids are those of the chunks in between, each computed once.
+    words, so a text's ids are those of the chunks in between, each computed once
+    and looked up once for many texts.
+    It also splits between a word and the marks behind it, so a word is computed
+    once whatever marks follow it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._library = Tokenizer.from_file(path)
-        self._model = self._library.model
+        self._tokenize = self._library.model.tokenize
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 else 4
-        self._words = PieceCache(self._encode_word)
-        self._chunks = PieceCache(self._encode_chunk)
+        special = "".join(t.content for t in self._library.get_added_tokens_decoder().values())
+        self._marks = "".join(c for c in MARKS if c not in special)
+        self._symbols = PieceCache(self._encode_symbols, limit=20_000)
+        self._chunks = PieceCache(self._encode_chunk, CACHED)
 
-    def _encode_word(self, symbols: str) -> bytes:
-        return array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
+    def _encode_symbols(self, symbols: str) -> bytes:
+        return array("I", [t.id for t in self._tokenize(symbols)]).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids of a chunk behind a space, or of one that starts with a line break."""
-        before, chunk = ("\n", chunk[1:]) if chunk[:1] == "\n" else (" ", chunk)
-        plain = plain_word(chunk)
+        starts_line = chunk[:1] == "\n"
+        plain = plain_word(chunk[1:] if starts_line else chunk, self._marks)
         if not plain:
-            return self._encode_whole(before + chunk)
+            return self._encode_whole(chunk if starts_line else " " + chunk)
         word, tail = plain
-        ids = (self._words[byte_symbols(" " + word)] if before == " "
-               else self._words[byte_symbols(before)] + self._words[byte_symbols(word)])
-        return ids + self._words[tail] if tail else ids
+        if tail:
+            return self._chunks[chunk[:-len(tail)]] + self._symbols[tail]
+        if starts_line:
+            return self._symbols[_LINE_BREAK] + self._encode_symbols(byte_symbols(word))
+        return self._encode_symbols(_SPACE + byte_symbols(word))
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if has_space_run(text):                  # white space beside a space merges with it
-            return self._encode_whole(text)
-        first, *chunks = text.replace("\n", " \n").split(" ")
-        return self._encode_whole(first) + b"".join(map(self._chunks.__getitem__, chunks))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        # White space beside a space merges with it, so those texts are encoded whole.
+        out = [self._encode_whole(text) if has_space_run(text) else None for text in texts]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        # A text starts as a line does, so it gets a line break, whose id is left out again.
+        chunks = pc.split_pattern(pa.array(["\n" + texts[i].replace("\n", " \n") for i in rest],
+                                           pa.large_string()), " ")
+        coded = chunks.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(map(self._chunks.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()].tolist() if rest else []
+        skip, data = len(self._symbols[_LINE_BREAK]), memoryview(data or b"")
+        for i, start, stop in zip(rest, at, at[1:]):
+            out[i] = bytes(data[start + skip:stop])
+        return out
 
 
 def encoder(path: str) -> TextEncoder:
@@ -144,11 +165,11 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_path: str, end_id: i
         codec = encoder(tokenizer_path)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
                 texts = pc.fill_null(part.column(1), "").to_pylist()
-                frames = [frame(i, np.frombuffer(codec.encode(t) + end, "<u4"), codec.width)
-                          for i, t in zip(part.column(0).to_pylist(), texts)]
+                frames = [frame(i, np.frombuffer(ids + end, "<u4"), codec.width)
+                          for i, ids in zip(part.column(0).to_pylist(), codec.encode(texts))]
                 yield pa.RecordBatch.from_pydict(
                     {"value": pa.array([f[:-len(END)] for f in frames], pa.binary())})
 
